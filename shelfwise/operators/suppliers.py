@@ -1,27 +1,33 @@
 """Supplier choice: the cheapest current price, else the latest purchase.
 
 A purchase row is valid when it is dated and its quantity is positive; its
-unit cost is amount / quantity.  The anchor is the latest valid purchase
-date of the whole input and a row is recent when dated within
-``recent_days`` of it.  Among recent rows each supplier's latest price
-counts, and the product takes the cheapest of those; a product with no
-recent row takes its latest valid purchase.
-
-Every top-1 choice is a ``min`` over a struct sort key (see
-:func:`shelfwise.functions.first_by`), which aggregates partially before
-the shuffle, so one product or supplier holding most purchases does not
-land in a single task.
+unit cost is amount / quantity, unrounded.  The anchor is the latest valid
+purchase date of the whole input and a row is recent when dated on or after
+``anchor - recent_days``.  Among recent rows each supplier's latest price
+counts and the product takes the cheapest of those; a product with valid
+rows but none recent takes its latest valid purchase.
+
+Everything is derived from one aggregation: the latest valid row of every
+(product, supplier) over all dates.  A supplier's latest recent row is its
+latest row when that is recent, and a product's latest row is the first of
+its suppliers' latest rows, so the recent and fallback choices both run on
+this small table.  Each top-1 is a ``min`` over a struct sort key (see
+:func:`shelfwise.functions.first_by`), aggregated partially before the
+shuffle, so one product or supplier holding most purchases does not land in
+a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import asc_key, desc_date_key, first_by
 
 DEFAULT_RECENT_DAYS = 30
 
+CHOICE_COLUMNS = ["product_id", "best_supplier", "best_cost", "purchase_date"]
+
 
 def purchase_unit_costs(purchases: DataFrame) -> DataFrame:
     """Valid purchase rows (dated, quantity > 0) with their unrounded unit cost."""
@@ -33,43 +39,43 @@ def purchase_unit_costs(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _with_recent_flag(priced: DataFrame, recent_days: int) -> DataFrame:
-    anchor: Column = priced.select(F.max("purchase_date")).scalar()
-    return priced.withColumn(
-        "is_recent", F.col("purchase_date") >= F.date_sub(anchor, recent_days)
+def latest_prices(priced: DataFrame) -> DataFrame:
+    """Latest row per (product, supplier); equal dates go to the lower unit
+    cost, NULL last.  A NULL supplier name is one supplier."""
+    return first_by(
+        priced,
+        ["product_id", "supplier_name"],
+        [*desc_date_key("purchase_date"), *asc_key("unit_cost")],
+        ["purchase_date", "unit_cost"],
     )
 
 
-def latest_supplier_price(
-    purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS
-) -> DataFrame:
-    """Each supplier's current price per product: its latest recent purchase.
+def supplier_latest_prices(purchases: DataFrame) -> DataFrame:
+    """Latest valid price of every supplier of every product, over all dates."""
+    return latest_prices(purchase_unit_costs(purchases))
 
-    Equal dates go to the lower unit cost, NULL last.  A NULL supplier name
-    is one supplier.
-    """
-    recent = _with_recent_flag(purchase_unit_costs(purchases), recent_days).where("is_recent")
-    return _latest_per_supplier(recent)
 
-
-def _latest_per_supplier(rows: DataFrame) -> DataFrame:
-    return first_by(
-        rows,
-        ["product_id", "supplier_name"],
-        [*desc_date_key("purchase_date"), *asc_key("unit_cost")],
-        ["purchase_date", "unit_cost"],
+def _flag_recent(latest: DataFrame, recent_days: int) -> DataFrame:
+    anchor = latest.select(F.max("purchase_date")).scalar()
+    return latest.withColumn(
+        "is_recent", F.col("purchase_date") >= F.date_sub(anchor, recent_days)
     )
 
 
 def _cheapest(prices: DataFrame) -> DataFrame:
-    """Cheapest row per product; cost ties go to the first supplier name."""
+    """Cheapest row per product, NULL cost last; cost ties go to the first
+    supplier name in binary order, NULL name last."""
     best = first_by(
         prices,
         ["product_id"],
         [*asc_key("unit_cost"), *asc_key("supplier_name")],
         ["supplier_name", "unit_cost", "purchase_date"],
     )
-    return best.select(
+    return _as_choice(best)
+
+
+def _as_choice(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "product_id",
         F.col("supplier_name").alias("best_supplier"),
         F.col("unit_cost").alias("best_cost"),
@@ -77,16 +83,47 @@ def _cheapest(prices: DataFrame) -> DataFrame:
     )
 
 
-def recent_best_supplier(
-    purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS
-) -> DataFrame:
+def _latest_per_product(flagged: DataFrame) -> DataFrame:
+    """Latest row per product (date ties: lower cost, then first name, NULLs
+    last), with whether the product has any recent row."""
+    return first_by(
+        flagged,
+        ["product_id"],
+        [*desc_date_key("purchase_date"), *asc_key("unit_cost"), *asc_key("supplier_name")],
+        ["supplier_name", "unit_cost", "purchase_date"],
+        extra={"_any_recent": F.max(F.col("is_recent").cast("int"))},
+    )
+
+
+def recent_prices(latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+    """The rows of ``latest`` that fall in the recent window."""
+    return _flag_recent(latest, recent_days).where("is_recent").drop("is_recent")
+
+
+def choose_suppliers(latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+    """Each product's choice from the latest price of each of its suppliers."""
+    flagged = _flag_recent(latest, recent_days)
+    recent = _cheapest(flagged.where("is_recent"))
+    fallback = _as_choice(_latest_per_product(flagged).where(F.col("_any_recent") == 0))
+    return recent.unionByName(fallback)
+
+
+def latest_supplier_price(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+    """The current price of every supplier of every product: its latest
+    purchase, when that falls in the recent window."""
+    return recent_prices(supplier_latest_prices(purchases), recent_days).select(
+        "product_id", "supplier_name", "purchase_date", "unit_cost"
+    )
+
+
+def recent_best_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """The cheapest current supplier of each product bought recently."""
-    return _cheapest(latest_supplier_price(purchases, recent_days))
+    return _cheapest(recent_prices(supplier_latest_prices(purchases), recent_days))
 
 
 def stale_products(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Products with a valid purchase but none in the recent window."""
-    flagged = _with_recent_flag(purchase_unit_costs(purchases), recent_days)
+    flagged = _flag_recent(supplier_latest_prices(purchases), recent_days)
     return (
         flagged.groupBy("product_id")
         .agg(F.max(F.col("is_recent").cast("int")).alias("_any_recent"))
@@ -96,31 +133,13 @@ def stale_products(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS)
 
 
 def fallback_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
-    """Latest valid purchase of each product with no recent purchase.
-
-    Date ties go to the lower unit cost, then the first supplier name, NULLs
-    last in both.  One aggregation per product finds both whether it has a
-    recent row and its latest valid row.
-    """
-    flagged = _with_recent_flag(purchase_unit_costs(purchases), recent_days)
-    latest = first_by(
-        flagged,
-        ["product_id"],
-        [*desc_date_key("purchase_date"), *asc_key("unit_cost"), *asc_key("supplier_name")],
-        ["supplier_name", "unit_cost", "purchase_date"],
-        extra={"_any_recent": F.max(F.col("is_recent").cast("int"))},
-    )
-    return latest.where(F.col("_any_recent") == 0).select(
-        "product_id",
-        F.col("supplier_name").alias("best_supplier"),
-        F.col("unit_cost").alias("best_cost"),
-        "purchase_date",
-    )
+    """Latest valid purchase of each product with no recent purchase."""
+    flagged = _flag_recent(supplier_latest_prices(purchases), recent_days)
+    return _as_choice(_latest_per_product(flagged).where(F.col("_any_recent") == 0))
 
 
 def best_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Each product's supplier and unit cost: the cheapest current price
     among suppliers bought from recently, else the latest purchase."""
-    recent = recent_best_supplier(purchases, recent_days)
-    fallback = fallback_supplier(purchases, recent_days)
-    return recent.unionByName(fallback).select("product_id", "best_supplier", "best_cost")
+    choice = choose_suppliers(supplier_latest_prices(purchases), recent_days)
+    return choice.select("product_id", "best_supplier", "best_cost")

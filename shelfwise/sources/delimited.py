@@ -25,6 +25,8 @@ def _read_text_fields(spark: SparkSession, path: str, fields: tuple[str, ...]) -
         .option("header", False)
         .option("quote", "")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -68,5 +70,7 @@ def write_semicolon_file(df: DataFrame, path: str) -> None:
         .option("quote", "")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -9,6 +9,8 @@ fails.  The same functions run on batch and on streaming DataFrames.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,37 +172,35 @@ def purchase_feed_quarantine(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_purchase_lines(lines))
 
 
-def read_feed_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Read a folder tree of semicolon text files as ``file_name, line_no, line``.
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Split whole-file rows (``path, value``) into ``file_name, line_no, line``.
 
-    Each file is read whole so that line numbers can be assigned, then split
-    into lines; a trailing newline does not add an empty last line and a
-    carriage return before the newline is dropped.  ``file_name`` is the path
-    relative to ``folder``.
+    A trailing newline does not add an empty last line and a carriage return
+    before a newline is dropped.  ``file_name`` is the path relative to
+    ``root``.  Works on batch and streaming DataFrames.
     """
-    root = folder.rstrip("/")
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select(
+    root = root.rstrip("/")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
+    exploded = files.where(F.col("value") != "").select(
         "path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    ).where(~((F.col("pos") == 0) & (F.col("line") == "") ))
-    prefix_len = F.length(F.regexp_extract(F.col("path"), r"^(.*?" + _escape(root) + "/)", 1))
+    )
+    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root) + "/", "")
     return exploded.select(
-        F.when(prefix_len > 0, F.col("path").substr(prefix_len + 1, F.lit(1 << 20)))
-        .otherwise(F.col("path"))
-        .alias("file_name"),
+        relative.alias("file_name"),
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         "line",
     )
 
 
-def _escape(text: str) -> str:
-    import re
+def read_feed_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Read a folder tree of semicolon text files as ``file_name, line_no, line``.
 
-    return re.escape(text)
+    Each file is read whole so that line numbers can be assigned.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    )
+    return file_lines(files, folder)

@@ -32,9 +32,28 @@ SOURCE_SCHEMAS: dict[str, str] = {
 }
 
 
+_TYPES = {
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def ddl_schema(ddl: str) -> T.StructType:
+    """A schema from a ``name TYPE, ...`` list of flat columns."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
+
+
 def schema_of(name: str) -> T.StructType:
     """The Spark schema of a source table."""
-    return T._parse_datatype_string(SOURCE_SCHEMAS[name])
+    return ddl_schema(SOURCE_SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
