@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import extracts, forecast, packs, plan, safety, stock, suppliers
 from shelfwise.plans import backtest, reports, runs
-from shelfwise.plans.runs import RunSettings
 from shelfwise.sources import feeds
-from shelfwise.sources.tables import SourceTables, schema_of
+from shelfwise.sources.tables import SourceTables
 from shelfwise.workspace import new_folder
 
 PLAN_DAYS = 45
@@ -233,74 +232,68 @@ def pack_ladder_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return packs.pack_ladder(packs.usable_packs(_packaging(_tables(spark, base_dir))))
 
 
-def _units(t: SourceTables) -> DataFrame:
-    sales = _sales(t)
-    demand = forecast.demand_forecast(sales, PLAN_DAYS, "mean", 7)
-    min_stock = safety.safety_stock(sales, planning_date(sales), 2, PLAN_SAFETY_DAYS)
-    return plan.units_needed(demand, _stock(t), min_stock, plan.DEFAULT_COVERAGE_DAYS)
+def _units(inputs: runs.PlanningInputs) -> DataFrame:
+    demand = forecast.demand_forecast(inputs.sales, PLAN_DAYS, "mean", 7)
+    min_stock = safety.safety_stock(inputs.sales, planning_date(inputs.sales), 2, PLAN_SAFETY_DAYS)
+    return plan.units_needed(demand, inputs.stock, min_stock, plan.DEFAULT_COVERAGE_DAYS)
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> runs.PlanningInputs:
+    return runs.planning_inputs(_tables(spark, base_dir)).materialized()
 
 
 def units_needed_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _units(_tables(spark, base_dir))
+    return _units(_inputs(spark, base_dir))
 
 
 def fit_packs_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    return packs.fit_packs(_units(t), _packaging(t))
+    inputs = _inputs(spark, base_dir)
+    return packs.fit_packs(_units(inputs), inputs.packaging)
 
 
 def order_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    fits = packs.fit_packs(_units(t), _packaging(t))
-    return plan.order_cost(fits, suppliers.best_supplier(_purchases(t)))
+    inputs = _inputs(spark, base_dir)
+    fits = packs.fit_packs(_units(inputs), inputs.packaging)
+    return plan.order_cost(fits, suppliers.best_supplier(inputs.purchases))
 
 
 def dropped_small_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    return plan.dropped_small_orders(_units(t), _packaging(t))
+    inputs = _inputs(spark, base_dir)
+    return plan.dropped_small_orders(_units(inputs), inputs.packaging)
 
 
-def _plan(t: SourceTables) -> DataFrame:
+def _plan(inputs: runs.PlanningInputs) -> DataFrame:
     return plan.replenishment_plan(
-        _units(t), _packaging(t), suppliers.best_supplier(_purchases(t)), _stock(t)
+        _units(inputs), inputs.packaging, suppliers.best_supplier(inputs.purchases), inputs.stock
     )
 
 
 def replenishment_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _plan(_tables(spark, base_dir))
+    return _plan(_inputs(spark, base_dir))
 
 
 # -- reports and runs -------------------------------------------------------------
 
 
 def report_preview_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.report_preview(_plan(_tables(spark, base_dir)))
+    return reports.report_preview(_plan(_inputs(spark, base_dir)))
 
 
 def report_column_widths_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.report_column_widths(_plan(_tables(spark, base_dir)).drop("product_id"))
-
-
-def _report_schema(report: DataFrame):
-    return report.schema
+    return reports.report_column_widths(_plan(_inputs(spark, base_dir)).drop("product_id"))
 
 
 def report_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the plan under a run stamp and read that stamp back."""
-    report = _plan(_tables(spark, base_dir))
+    report = _plan(_inputs(spark, base_dir))
     folder = new_folder(spark, "reports")
     stamp = reports.run_stamp_now()
     reports.export_report(report, folder, stamp)
-    return _read_back(spark, report, folder, stamp)
-
-
-def _read_back(spark: SparkSession, report: DataFrame, folder: str, stamp: str, fmt: str = "parquet") -> DataFrame:
-    return reports.read_exported(spark, folder, stamp, report.schema, fmt)
+    return reports.read_exported(spark, folder, stamp, report.schema)
 
 
 def replenishment_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    inputs = runs.planning_inputs(t)
+    inputs = _inputs(spark, base_dir)
     folder = new_folder(spark, "reports")
     return runs.run_report(
         inputs, RUN_METHOD, RUN_COVERAGE_DAYS, folder, as_of=planning_date(inputs.sales)
@@ -308,17 +301,22 @@ def replenishment_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replenishment_scenarios_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    inputs = runs.planning_inputs(t)
+    """Plan all 16 (method, coverage) pairs, write them, and read them back."""
+    inputs = _inputs(spark, base_dir)
     folder = new_folder(spark, "scenarios")
+    stamp = reports.run_stamp_now()
     report = runs.replenishment_scenarios(inputs, as_of=planning_date(inputs.sales))
-    runs.export_scenarios(report, folder)
-    return report
+    if not runs.export_scenarios(report, folder, stamp):
+        return report
+    return reports.read_exported(
+        spark, folder, stamp, report.drop("method", "coverage_days").schema,
+        partition_schema=[report.schema["method"], report.schema["coverage_days"]],
+    ).drop("run_stamp")
 
 
 def replenishment_from_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    inputs = runs.file_planning_inputs(t)
+    inputs = runs.file_planning_inputs(t).materialized()
     folder = new_folder(spark, "reports-from-files")
     stamp = reports.run_stamp_now()
     for name, rows in inputs.extra.items():
@@ -328,4 +326,3 @@ def replenishment_from_files_job(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["planning_date", "schema_of", "RunSettings"]

@@ -31,7 +31,7 @@ from shelfwise.operators.plan import replenishment_plan, units_needed
 from shelfwise.operators.safety import safety_stock
 from shelfwise.operators.stock import DEFAULT_SITES, stock_extract
 from shelfwise.operators.suppliers import DEFAULT_RECENT_DAYS, best_supplier
-from shelfwise.plans.reports import export_report, report_preview, run_stamp_now
+from shelfwise.plans.reports import export_report, read_exported, report_preview, run_stamp_now
 from shelfwise.sources.feeds import (
     load_purchase_feed,
     parse_purchase_lines,
@@ -40,6 +40,7 @@ from shelfwise.sources.feeds import (
     rejected_lines,
 )
 from shelfwise.sources.tables import SourceTables
+from shelfwise.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,24 @@ class PlanningInputs:
     packaging: DataFrame
     extra: dict[str, DataFrame] = field(default_factory=dict)
 
+    def materialized(self) -> PlanningInputs:
+        """The same inputs, each extract computed once and checkpointed.
+
+        A plan reads the daily sales several times (forecast, its anchor,
+        the planning date, safety stock); checkpointing the extracts into
+        the shared checkpoint folder computes the big invoice joins once and
+        cuts the lineage, so a lost executor re-reads the small extracts
+        instead of re-running the joins.
+        """
+        ensure_checkpoint_dir(self.sales.sparkSession)
+        return PlanningInputs(
+            sales=self.sales.checkpoint(),
+            purchases=self.purchases.checkpoint(),
+            stock=self.stock.checkpoint(),
+            packaging=self.packaging,
+            extra=self.extra,
+        )
+
 
 def planning_inputs(tables: SourceTables, settings: RunSettings = RunSettings()) -> PlanningInputs:
     """Build the daily sales, purchases, stock and packaging extracts."""
@@ -167,8 +186,9 @@ def run_report(
 ) -> DataFrame:
     """Forecast by ``method``, plan for ``coverage_days`` and export the report.
 
-    Returns the report rows.  An empty report writes nothing and the run
-    logs that nothing needs buying; otherwise the 15-row preview is logged.
+    Returns the report rows as written (read back from the export), or the
+    empty report.  An empty report writes nothing and the run logs that
+    nothing needs buying; otherwise the 15-row preview is logged.
     """
     _check_pair(method, coverage_days)
     stamp = run_stamp or run_stamp_now()
@@ -176,7 +196,9 @@ def run_report(
     report = plan_from_forecast(inputs, forecast, coverage_days, as_of, settings)
     written = export_report(report, folder, stamp, fmt)
     _announce(report, written, stamp)
-    return report
+    if not written:
+        return report
+    return read_exported(report.sparkSession, folder, stamp, report.schema, fmt).drop("run_stamp")
 
 
 def replenishment_run(
