@@ -90,8 +90,10 @@ def forecast_backtest(
 def forecast_method_choice(backtest: DataFrame) -> DataFrame:
     """The method with the smallest mean absolute error for each product.
 
-    Ties go to the first of mean, rolling, weighted, trend.  Products whose
-    errors are all NULL get no row.
+    Ties go to the first of mean, rolling, weighted, trend; errors are
+    ranked rounded to 9 decimals, so that differences left by the order of
+    floating-point summation count as ties.  Products whose errors are all
+    NULL get no row.
     """
     scored = (
         backtest.where(F.col("abs_error").isNotNull())
@@ -102,6 +104,6 @@ def forecast_method_choice(backtest: DataFrame) -> DataFrame:
     return first_by(
         scored,
         ["product_id"],
-        [*asc_key("mean_abs_error"), *asc_key("_rank")],
+        [*asc_key(F.round("mean_abs_error", 9)), *asc_key("_rank")],
         ["method", "mean_abs_error", "origins"],
     )
