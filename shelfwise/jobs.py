@@ -272,6 +272,13 @@ def replenishment_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _plan(_inputs(spark, base_dir))
 
 
+def stock_cover_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of mean demand (45-day window) each product's stock covers."""
+    inputs = _inputs(spark, base_dir)
+    demand = forecast.demand_forecast(inputs.sales, PLAN_DAYS, "mean", 7)
+    return plan.stock_cover(inputs.stock, demand, planning_date(inputs.sales))
+
+
 # -- reports and runs -------------------------------------------------------------
 
 

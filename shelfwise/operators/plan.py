@@ -165,3 +165,24 @@ def replenishment_plan(
         F.col("pack_cost").alias("best_cost"),
         F.col("total_cost").alias("est_total_cost"),
     )
+
+
+def stock_cover(stock: DataFrame, forecast: DataFrame, as_of: Column) -> DataFrame:
+    """Days of forecast demand each stock row covers, and the day it runs out.
+
+    ``cover_days = current_stock / forecast`` for a positive forecast (NULL
+    otherwise; negative stock gives negative cover), and ``stockout_date``
+    is ``as_of`` plus the whole days covered.  Products without a forecast
+    keep a NULL forecast.
+    """
+    joined = stock.join(forecast.select("product_id", "forecast"), "product_id", "left")
+    cover = F.when(F.col("forecast") > 0, F.col("current_stock") / F.col("forecast"))
+    return joined.select(
+        "product_id",
+        "product_code",
+        "product_name",
+        "current_stock",
+        "forecast",
+        cover.alias("cover_days"),
+        F.date_add(as_of, F.floor(cover).cast("int")).alias("stockout_date"),
+    )
