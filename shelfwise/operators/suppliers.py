@@ -19,7 +19,7 @@ a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import asc_key, desc_date_key, first_by
@@ -50,13 +50,21 @@ def latest_prices(priced: DataFrame) -> DataFrame:
     )
 
 
-def supplier_latest_prices(purchases: DataFrame) -> DataFrame:
-    """Latest valid price of every supplier of every product, over all dates."""
-    return latest_prices(purchase_unit_costs(purchases))
+def supplier_latest_prices(purchases: DataFrame) -> tuple[DataFrame, Column]:
+    """Latest valid price of every supplier of every product, over all dates,
+    and the latest valid purchase date (read from the valid rows directly,
+    which needs no shuffle)."""
+    priced = purchase_unit_costs(purchases)
+    return latest_prices(priced), latest_valid_date(priced)
 
 
-def _flag_recent(latest: DataFrame, recent_days: int) -> DataFrame:
-    anchor = latest.select(F.max("purchase_date")).scalar()
+def latest_valid_date(priced: DataFrame) -> Column:
+    """The latest purchase date of the valid rows, as a scalar subquery."""
+    return priced.select(F.max("purchase_date")).scalar()
+
+
+def _flag_recent(latest: DataFrame, recent_days: int, anchor: Column | None = None) -> DataFrame:
+    anchor = latest_valid_date(latest) if anchor is None else anchor
     return latest.withColumn(
         "is_recent", F.col("purchase_date") >= F.date_sub(anchor, recent_days)
     )
@@ -95,35 +103,48 @@ def _latest_per_product(flagged: DataFrame) -> DataFrame:
     )
 
 
-def recent_prices(latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
+def recent_prices(
+    latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS, anchor: Column | None = None
+) -> DataFrame:
     """The rows of ``latest`` that fall in the recent window."""
-    return _flag_recent(latest, recent_days).where("is_recent").drop("is_recent")
+    return _flag_recent(latest, recent_days, anchor).where("is_recent").drop("is_recent")
+
 
+def choose_suppliers(
+    latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS, anchor: Column | None = None
+) -> DataFrame:
+    """Each product's choice from the latest price of each of its suppliers.
 
-def choose_suppliers(latest: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
-    """Each product's choice from the latest price of each of its suppliers."""
-    flagged = _flag_recent(latest, recent_days)
+    ``anchor`` is the latest valid purchase date; by default it is read
+    from ``latest`` itself.
+    """
+    flagged = _flag_recent(latest, recent_days, anchor)
     recent = _cheapest(flagged.where("is_recent"))
     fallback = _as_choice(_latest_per_product(flagged).where(F.col("_any_recent") == 0))
     return recent.unionByName(fallback)
 
 
+def _latest_and_anchor(purchases: DataFrame, recent_days: int) -> tuple[DataFrame, int, Column]:
+    latest, anchor = supplier_latest_prices(purchases)
+    return latest, recent_days, anchor
+
+
 def latest_supplier_price(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """The current price of every supplier of every product: its latest
     purchase, when that falls in the recent window."""
-    return recent_prices(supplier_latest_prices(purchases), recent_days).select(
+    return recent_prices(*_latest_and_anchor(purchases, recent_days)).select(
         "product_id", "supplier_name", "purchase_date", "unit_cost"
     )
 
 
 def recent_best_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """The cheapest current supplier of each product bought recently."""
-    return _cheapest(recent_prices(supplier_latest_prices(purchases), recent_days))
+    return _cheapest(recent_prices(*_latest_and_anchor(purchases, recent_days)))
 
 
 def stale_products(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Products with a valid purchase but none in the recent window."""
-    flagged = _flag_recent(supplier_latest_prices(purchases), recent_days)
+    flagged = _flag_recent(*_latest_and_anchor(purchases, recent_days))
     return (
         flagged.groupBy("product_id")
         .agg(F.max(F.col("is_recent").cast("int")).alias("_any_recent"))
@@ -134,12 +155,13 @@ def stale_products(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS)
 
 def fallback_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Latest valid purchase of each product with no recent purchase."""
-    flagged = _flag_recent(supplier_latest_prices(purchases), recent_days)
+    flagged = _flag_recent(*_latest_and_anchor(purchases, recent_days))
     return _as_choice(_latest_per_product(flagged).where(F.col("_any_recent") == 0))
 
 
 def best_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS) -> DataFrame:
     """Each product's supplier and unit cost: the cheapest current price
     among suppliers bought from recently, else the latest purchase."""
-    choice = choose_suppliers(supplier_latest_prices(purchases), recent_days)
+    latest, anchor = supplier_latest_prices(purchases)
+    choice = choose_suppliers(latest, recent_days, anchor)
     return choice.select("product_id", "best_supplier", "best_cost")
