@@ -76,19 +76,20 @@ class PlanningInputs:
     extra: dict[str, DataFrame] = field(default_factory=dict)
 
     def materialized(self) -> PlanningInputs:
-        """The same inputs, each extract computed once and checkpointed.
+        """The same inputs with the daily sales computed once and checkpointed.
 
         A plan reads the daily sales several times (forecast, its anchor,
-        the planning date, safety stock); checkpointing the extracts into
-        the shared checkpoint folder computes the big invoice joins once and
-        cuts the lineage, so a lost executor re-reads the small extracts
-        instead of re-running the joins.
+        the planning date, safety stock); checkpointing them into the
+        shared checkpoint folder runs the big invoice join once and cuts
+        the lineage, so a lost executor re-reads the small daily table
+        instead of re-running the join.  Purchases and stock are read once
+        or twice and stay lazy.
         """
         ensure_checkpoint_dir(self.sales.sparkSession)
         return PlanningInputs(
             sales=self.sales.checkpoint(),
-            purchases=self.purchases.checkpoint(),
-            stock=self.stock.checkpoint(),
+            purchases=self.purchases,
+            stock=self.stock,
             packaging=self.packaging,
             extra=self.extra,
         )
