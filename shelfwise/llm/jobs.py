@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import pieces, secret_scan, simhash
+from shelfwise.llm import mixing, pieces, quality, secret_scan, simhash
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,3 +64,20 @@ def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length, repetition and divergence measures per document, and whether it is kept."""
+    return quality.judge_documents(documents(spark, base_dir)).select(
+        "doc_id",
+        *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        *[f"quality.{c}" for c in ("base_failed", "kept", "class_distance", "word_distance")],
+    )
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that the balanced mix takes, with its source's size and target."""
+    mixed = mixing.mix_copies(documents(spark, base_dir))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
+    )
