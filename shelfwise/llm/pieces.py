@@ -2,8 +2,8 @@
 
 SentencePiece writes a space as the marker ``▁``.  No piece of a model
 trained on split words holds a marker after another character, so a merge
-never crosses from one marked word into the next.  Each Arrow batch therefore
-splits its texts into marked words, segments every distinct word once with
+never crosses from one marked word into the next.  Each part of an Arrow batch
+therefore splits its texts into marked words, segments every distinct word once with
 the library, and puts the ids back by position.  No shuffle is needed.
 """
 
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -21,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-#: Texts are taken together until they hold this many characters.
-CHARS_AT_ONCE = 4_000_000
+#: A table of distinct words covers about this much text, which bounds memory.
+BYTES_AT_ONCE = 8_000_000
 
 
 @lru_cache(maxsize=4)
@@ -38,46 +40,36 @@ def load_model(path: str) -> SentencePieceProcessor:
     return model
 
 
-def _word_ids(model: SentencePieceProcessor, words: list[str]) -> list[list[int]]:
-    """Ids of each marked word; the library adds the first marker itself."""
-    ids = model.encode([word[1:] for word in words], num_threads=1)
-    return [found or [model.piece_to_id(MARKER)] for found in ids]
-
-
-def encode_texts(model: SentencePieceProcessor, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one array, and the number of ids of each text."""
-    table: dict[str, int] = {}
-    positions: list[int] = []
-    words_in_text = np.zeros(len(texts), dtype=np.int64)
-    for k, text in enumerate(texts):
-        if text:
-            words = MARKED_WORD.findall(MARKER + text.replace(" ", MARKER))
-            words_in_text[k] = len(words)
-            positions += [table.setdefault(word, len(table)) for word in words]
-    if not table:
-        return np.zeros(0, dtype=np.int32), words_in_text
-    ids = _word_ids(model, list(table))
+def _marked_words(text: str) -> list[str]:
+    """The marked words of a text with repeated or outer spaces, each without its first marker."""
+    return [word[1:] for word in MARKED_WORD.findall(MARKER + text.replace(" ", MARKER))] if text else []
+
+
+def encode_texts(model: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    """The ids of each text as a list array.
+
+    The library puts a marker before every text, so a word is segmented
+    without its first one.  Most texts have single spaces between words and
+    are split in Arrow.
+    """
+    texts = pc.fill_null(texts, "")
+    uneven = pc.match_substring_regex(texts, f"^$|^ |  | $|{MARKER}").to_numpy(zero_copy_only=False)
+    even = pc.split_pattern(texts.filter(pa.array(~uneven)), " ")
+    rest = pa.array(map(_marked_words, texts.filter(pa.array(uneven)).to_pylist()), even.type)
+    words = pa.concat_arrays([even, rest])
+    place = np.argsort(np.argsort(uneven, kind="stable"), kind="stable")
+
+    coded = words.flatten().dictionary_encode()
+    ids = [found or [model.piece_to_id(MARKER)] for found in model.encode(coded.dictionary.to_numpy(False).tolist(), num_threads=1)]
     size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-    flat = np.fromiter((i for word in ids for i in word), dtype=np.int32, count=int(size.sum()))
+    flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(size.sum()))
+    at = coded.indices.to_numpy()
+    ends = np.concatenate(([0], np.cumsum(size[at])))
     first = np.cumsum(size) - size
-    at = np.array(positions, dtype=np.int64)
-    ends = np.cumsum(size[at])
-    begins = ends - size[at]
-    joined = flat[np.repeat(first[at] - begins, size[at]) + np.arange(ends[-1])]
-    text_ends = np.concatenate(([0], ends))[np.cumsum(words_in_text)]
-    return joined, np.diff(text_ends, prepend=0)
-
-
-def _slices(texts: list[str | None]):
-    held, chars = [], 0
-    for text in texts:
-        held.append(text)
-        chars += len(text or "")
-        if chars >= CHARS_AT_ONCE:
-            yield held
-            held, chars = [], 0
-    if held:
-        yield held
+    joined = flat[np.repeat(first[at] - ends[:-1], size[at]) + np.arange(ends[-1])]
+    last = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    offsets = np.concatenate(([0], ends[last])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(joined)).take(pa.array(place))
 
 
 def piece_ids(text: str | Column, model_path: str) -> Column:
@@ -89,11 +81,11 @@ def piece_ids(text: str | Column, model_path: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         model = load_model(model_path)
-        parts = [encode_texts(model, part) for part in _slices(texts.to_pylist())]
-        sizes = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64)
-        ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.int32)
-        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+        cuts = np.searchsorted(ends, np.arange(BYTES_AT_ONCE, ends[-1] + 1, BYTES_AT_ONCE)) + 1 if len(ends) else []
+        edges = sorted({0, *map(int, cuts), len(texts)})
+        parts = [encode_texts(model, texts[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -104,8 +96,11 @@ def pieces_text(ids: str | Column, model_path: str) -> Column:
     @F.arrow_udf(StringType())
     def decode(arrays: pa.Array) -> pa.Array:
         model = load_model(model_path)
-        found = (ids.values.to_pylist() if ids.is_valid else None for ids in arrays)
-        return pa.array([None if ids is None else model.decode(ids) if ids else "" for ids in found], pa.string())
+        ids = arrays.flatten().to_numpy()
+        sizes = pc.list_value_length(arrays).to_pylist()
+        ends = accumulate(size or 0 for size in sizes)
+        texts = (n and model.decode(ids[end - n : end].tolist()) for n, end in zip(sizes, ends))
+        return pa.array(["" if text == 0 else text for text in texts], pa.string())
 
     return decode(ids)
 
