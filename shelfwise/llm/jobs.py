@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, pieces, quality, secret_scan, simhash
+from shelfwise.llm import language_id, mixing, nearest, pieces, quality, secret_scan, simhash, window_dedup
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +81,23 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def language_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, predicted from its text by a model trained on the other folds."""
+    docs = documents(spark, base_dir)
+    model = language_id.train_on(docs.where(~language_id.in_fold("doc_id")))
+    return language_id.identify(docs, model).select(
+        "doc_id", language_id.in_fold("doc_id").alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words removed from each document because an earlier one has the passage, and a digest of the rest."""
+    kept = window_dedup.drop_repeated_passages(documents(spark, base_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return nearest.top_products(spark.read.parquet(f"{base_dir}/embeddings.parquet"))

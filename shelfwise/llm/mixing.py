@@ -23,8 +23,8 @@ from shelfwise.workspace import ensure_checkpoint_dir
 
 WEIGHTS = (3.0, 1.0, 2.0)
 MAX_ROUNDS = 60
-#: Newton stops once every source's expected words are this close to its target.
-TOLERANCE = 1e-5
+#: Newton stops once every source's expected words are this close to its target; rounding meets the rest.
+TOLERANCE = 1e-3
 #: Steps per pass when the rounding threshold of a source is narrowed down.
 STEPS = 1000
 
@@ -63,10 +63,11 @@ def source_targets(
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = total_share * F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     share = left / F.sum("weight").over(onward)
-    level = F.min(F.when(F.col("share") <= F.col("cap") / F.col("weight"), F.col("share"))).over(whole)
+    # The share grows as sources reach their caps and shrinks if others are counted as capped too.
+    level = F.max("share").over(whole)
     return (
         sources.withColumn("share", share)
-        .withColumn("target", F.least("cap", F.col("weight") * F.coalesce(level, F.lit(float("inf")))))
+        .withColumn("target", F.least("cap", F.col("weight") * level))
         .select("source", "source_size", "weight", "target")
     )
 
@@ -81,63 +82,51 @@ def balance(histogram: DataFrame, targets: DataFrame, max_copies: int = 2) -> Da
     """``targets`` with the multiplier ``tilt`` of each source, by Newton's method.
 
     ``histogram`` has source, size and docs, the number of documents of that
-    size.  The expected words rise with the tilt, so each source also keeps
-    the interval that holds its solution; a Newton step that leaves it is
-    replaced by the middle.  A source at its cap needs no tilt: all its
-    documents are taken ``max_copies`` times.
+    size.  Spark sums the expected words and their slope over the histogram;
+    the driver holds one multiplier per source and moves it.  The expected
+    words rise with the tilt, so each source also keeps the interval that
+    holds its solution, and a step that leaves it is replaced by the middle.
+    A source at its cap needs no tilt: all its documents are taken
+    ``max_copies`` times.
     """
-    state = targets.select(
-        "*",
-        F.lit(0.0).alias("tilt"),
-        F.lit(float("-inf")).alias("low"),
-        F.lit(float("inf")).alias("high"),
-        (F.col("target") >= F.col("source_size") * max_copies * (1 - 1e-12)).alias("full"),
-    ).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        rate = _rate(F.col("size"), F.col("tilt"), max_copies)
-        slope = rate * (1 - rate / max_copies) * F.col("size") * F.col("size")
+    spark = histogram.sparkSession
+    source = targets.schema["source"].dataType.simpleString()
+    rows = targets.collect()
+    full = {r.source: r.target >= r.source_size * max_copies * (1 - 1e-12) for r in rows}
+    goal = {r.source: r.target for r in rows if not full[r.source]}
+    tilt = dict.fromkeys(full, 0.0)
+    low, high = dict.fromkeys(goal, float("-inf")), dict.fromkeys(goal, float("inf"))
+    rate = _rate(F.col("size"), F.col("tilt"), max_copies)
+    moving = set(goal)
+    for _ in range(MAX_ROUNDS if goal else 0):
+        now = spark.createDataFrame([(s, tilt[s]) for s in moving], f"source {source}, tilt double").alias("s")
         sums = (
             histogram.alias("h")
-            .join(state.where("not full").alias("s"), F.expr("h.source <=> s.source"))
+            .join(now, F.expr("h.source <=> s.source"))
             .groupBy("h.source")
             .agg(
-                F.sum(rate * F.col("size") * F.col("docs")).alias("expected"),
-                F.sum(slope * F.col("docs")).alias("slope"),
+                F.sum(rate * F.col("size") * F.col("docs")).alias("words"),
+                F.sum(rate * (1 - rate / max_copies) * F.col("size") * F.col("size") * F.col("docs")).alias("slope"),
             )
         )
-        gap = F.col("expected") - F.col("target")
-        low = F.when(gap < 0, F.col("tilt")).otherwise(F.col("low"))
-        high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("high"))
-        newton = F.col("tilt") - gap / F.greatest("slope", F.lit(1e-300))
-        # Without a bound on that side yet, a step at most doubles the distance from 0.
-        reach = 2 * F.abs("tilt") + 1 / F.greatest(F.col("source_size") / F.lit(1e3), F.lit(1.0))
-        floor = F.when(low > float("-inf"), low).otherwise(F.col("tilt") - reach)
-        ceiling = F.when(high < float("inf"), high).otherwise(F.col("tilt") + reach)
-        inside = F.when((newton > floor) & (newton < ceiling), newton).otherwise(
-            F.when((low > float("-inf")) & (high < float("inf")), (low + high) / 2)
-            .when(gap < 0, ceiling)
-            .otherwise(floor)
-        )
-        moved = (
-            state.alias("s")
-            .join(sums.alias("n"), F.expr("s.source <=> n.source"), "left")
-            .select(
-                "s.source",
-                "source_size",
-                "weight",
-                "target",
-                F.when(F.abs(gap) > TOLERANCE * F.col("target"), inside).otherwise(F.col("tilt")).alias("tilt"),
-                F.when(gap.isNull(), F.col("low")).otherwise(low).alias("low"),
-                F.when(gap.isNull(), F.col("high")).otherwise(high).alias("high"),
-                "full",
-                (F.abs(gap) > TOLERANCE * F.col("target")).alias("moving"),
-            )
-            .checkpoint()
-        )
-        state = moved.drop("moving")
-        if moved.where("moving").isEmpty():
+        moving = set()
+        for r in sums.collect():
+            s, gap = r.source, r.words - goal[r.source]
+            if abs(gap) <= TOLERANCE * goal[s]:
+                continue
+            moving.add(s)
+            low[s], high[s] = (tilt[s], high[s]) if gap < 0 else (low[s], tilt[s])
+            step = -gap / max(r.slope, 1e-300)
+            # A side without a bound yet is left at most twice as far from 0 as before.
+            reach = 2 * abs(tilt[s]) + abs(step if not tilt[s] else 0)
+            floor, ceiling = max(low[s], tilt[s] - reach), min(high[s], tilt[s] + reach)
+            inside = floor <= tilt[s] + step <= ceiling
+            bounded = high[s] - low[s] < float("inf")
+            tilt[s] = tilt[s] + step if inside else (low[s] + high[s]) / 2 if bounded else ceiling if gap < 0 else floor
+        if not moving:
             break
-    return state.drop("low", "high")
+    found = spark.createDataFrame([(s, tilt[s], full[s]) for s in full], f"of {source}, tilt double, full boolean")
+    return targets.join(F.broadcast(found), F.expr("source <=> of")).drop("of")
 
 
 def _narrow(flips: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -191,7 +180,8 @@ def mix_copies(docs: DataFrame, max_copies: int = 2, total_share: float = 1.5) -
     sized = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
     histogram = sized.groupBy("source", "size").agg(F.count("*").alias("docs")).where("size > 0").checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"))
-    tilts = balance(histogram, source_targets(totals, total_share=total_share, max_copies=max_copies), max_copies)
+    targets = source_targets(totals, total_share=total_share, max_copies=max_copies).checkpoint()
+    tilts = balance(histogram, targets, max_copies)
 
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     rate = F.when(F.col("full"), F.lit(float(max_copies))).otherwise(_rate(F.col("size"), F.col("tilt"), max_copies))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANK = r"\x20\x09-\x0D"
+MARKS = r".,;:!?'\"()\-"
 MIN_WORDS = 10
 #: Most words, in percent, that may lie in repeated five-word windows.
 MAX_REPEATED_PERCENT = 20
@@ -59,10 +60,25 @@ def text_words(text: Column) -> Column:
 
 
 def class_counts(text: Column) -> Column:
-    """Counts of small and other letters, capitals, digits, blanks, punctuation and symbols."""
-    letters, capitals, digits = _count(text, r"\p{L}"), _count(text, r"\p{Lu}"), _count(text, r"\p{Nd}")
-    blanks, marks = _count(text, BLANK), _count(text, r".,;:!?'\"()\-")
-    return F.array(letters - capitals, capitals, digits, blanks, marks, F.length(text) - letters - digits - blanks - marks)
+    """Counts of other letters, capitals, digits, blanks, punctuation and symbols.
+
+    Each pass works on what the one before left, so few read the whole text.
+    """
+
+    def of_solid(solid: Column) -> Column:
+        return _let(
+            F.regexp_replace(solid, r"\p{L}+", ""),
+            lambda rest: F.array(
+                F.length(solid) - F.length(rest) - _count(solid, r"\p{Lu}"),
+                _count(solid, r"\p{Lu}"),
+                _count(rest, r"\p{Nd}"),
+                F.length(text) - F.length(solid),
+                _count(rest, MARKS),
+                F.length(rest) - _count(rest, r"\p{Nd}") - _count(rest, MARKS),
+            ),
+        )
+
+    return _let(F.regexp_replace(text, f"[{BLANK}]+", ""), of_solid)
 
 
 def repeated_window_words(words: Column, n: int = WINDOW_WORDS) -> Column:

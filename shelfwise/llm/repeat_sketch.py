@@ -23,6 +23,7 @@ BLOCK_BITS = 20
 ROWS = 2
 #: Odd multipliers that spread a hash over the cells of each row.
 SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+MERGED = pa.schema([("row", pa.int32()), ("block", pa.int32()), ("twice", pa.binary())])
 BLOCKS = "row int, block int, once binary, twice binary"
 
 
@@ -78,7 +79,7 @@ def _merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 merged[key] = [once.copy(), twice.copy()]
     for (row, block), (_, twice) in merged.items():
         if twice.any():
-            yield pa.RecordBatch.from_pylist([{"row": row, "block": block, "twice": twice.tobytes()}])
+            yield pa.RecordBatch.from_pylist([{"row": row, "block": block, "twice": twice.tobytes()}], MERGED)
 
 
 class RepeatSketch:
