@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, mixing, nearest, pieces, quality, secret_scan, simhash, window_dedup
+from shelfwise.llm import language_id, mixing, nearest, pieces, quality, secret_scan, simhash, suffix_dedup, window_dedup
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,3 +101,9 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     return nearest.top_products(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes removed from each document because the corpus has them twice, and a digest of the rest."""
+    kept = suffix_dedup.drop_repeated_strings(documents(spark, base_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
