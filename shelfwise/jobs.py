@@ -52,20 +52,27 @@ def planning_date(sales: DataFrame) -> Column:
 # -- extracts and joins ---------------------------------------------------------
 
 
+def _stored(extract: DataFrame, name: str) -> DataFrame:
+    """Write an extract as a table of its own under the work folder, and read it back."""
+    folder = new_folder(extract.sparkSession, name)
+    extract.write.parquet(folder)
+    return extract.sparkSession.read.schema(extract.schema).parquet(folder)
+
+
 def sales_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sales(_tables(spark, base_dir))
+    return _stored(_sales(_tables(spark, base_dir)), "sales-extract")
 
 
 def purchases_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _purchases(_tables(spark, base_dir))
+    return _stored(_purchases(_tables(spark, base_dir)), "purchases-extract")
 
 
 def stock_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stock(_tables(spark, base_dir))
+    return _stored(_stock(_tables(spark, base_dir)), "stock-extract")
 
 
 def packaging_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _packaging(_tables(spark, base_dir))
+    return _stored(_packaging(_tables(spark, base_dir)), "packaging-extract")
 
 
 def sales_lines_join_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,26 +299,27 @@ def report_column_widths_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the plan under a run stamp and read that stamp back."""
+    stamp = reports.run_stamp_now()
     report = _plan(_inputs(spark, base_dir))
     folder = new_folder(spark, "reports")
-    stamp = reports.run_stamp_now()
     reports.export_report(report, folder, stamp)
     return reports.read_exported(spark, folder, stamp, report.schema)
 
 
 def replenishment_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    stamp = reports.run_stamp_now()
     inputs = _inputs(spark, base_dir)
     folder = new_folder(spark, "reports")
     return runs.run_report(
-        inputs, RUN_METHOD, RUN_COVERAGE_DAYS, folder, as_of=planning_date(inputs.sales)
+        inputs, RUN_METHOD, RUN_COVERAGE_DAYS, folder, as_of=planning_date(inputs.sales), run_stamp=stamp
     )
 
 
 def replenishment_scenarios_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan all 16 (method, coverage) pairs, write them, and read them back."""
+    stamp = reports.run_stamp_now()
     inputs = _inputs(spark, base_dir)
     folder = new_folder(spark, "scenarios")
-    stamp = reports.run_stamp_now()
     report = runs.replenishment_scenarios(inputs, as_of=planning_date(inputs.sales))
     if not runs.export_scenarios(report, folder, stamp):
         return report
@@ -322,10 +330,10 @@ def replenishment_scenarios_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def replenishment_from_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    stamp = reports.run_stamp_now()
     t = _tables(spark, base_dir)
     inputs = runs.file_planning_inputs(t).materialized()
     folder = new_folder(spark, "reports-from-files")
-    stamp = reports.run_stamp_now()
     for name, rows in inputs.extra.items():
         reports.export_report(rows, f"{folder}/_quarantine/{name}", stamp)
     return runs.run_report(

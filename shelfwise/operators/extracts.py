@@ -32,8 +32,8 @@ def listed_products(catalog: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
 
 
 def _is_valid_header() -> Column:
-    # voided must be exactly 0: NULL fails the test.
-    return F.coalesce(F.col("voided") == 0, F.lit(False))
+    # A filter drops NULL; the plain comparison reaches the scan.
+    return F.col("voided") == 0
 
 
 # -- sales --------------------------------------------------------------------

@@ -51,8 +51,8 @@ def units_needed(
 ) -> DataFrame:
     """Units each forecast product must buy to cover demand plus safety stock.
 
-    ``expected_demand = forecast * coverage_days`` (a NULL forecast counts
-    0), ``need = ceil((expected_demand + safety) - stock)`` when positive,
+    ``expected_demand = forecast * coverage_days`` (a forecast that is
+    NULL or no number counts 0), ``need = ceil((expected_demand + safety) - stock)`` when positive,
     else 0; missing stock or safety count 0.  ``coverage_days`` is a number
     or the name of a forecast column.
     """
@@ -61,7 +61,7 @@ def units_needed(
     joined = forecast.join(
         stock.select("product_id", "current_stock"), "product_id", "left"
     ).join(safety.select("product_id", "min_stock"), "product_id", "left")
-    forecast_value = F.coalesce(F.nanvl(F.col("forecast"), F.lit(None)), F.lit(0.0))
+    forecast_value = F.coalesce(F.nanvl(F.col("forecast").try_cast("double"), F.lit(None)), F.lit(0.0))
     expected = forecast_value * cov
     safety_units = F.coalesce(F.col("min_stock"), F.lit(0.0))
     stock_units = F.coalesce(F.col("current_stock"), F.lit(0.0))
@@ -172,9 +172,10 @@ def stock_cover(stock: DataFrame, forecast: DataFrame, as_of: Column) -> DataFra
 
     ``cover_days = current_stock / forecast`` for a positive forecast (NULL
     otherwise; negative stock gives negative cover), and ``stockout_date``
-    is ``as_of`` plus the whole days covered.  Products without a forecast
+    is ``as_of`` plus the whole days covered, NULL if no date is that far off.  Products without a forecast
     keep a NULL forecast.
     """
+    first_date, last_date = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
     joined = stock.join(forecast.select("product_id", "forecast"), "product_id", "left")
     cover = F.when(F.col("forecast") > 0, F.col("current_stock") / F.col("forecast"))
     return joined.select(
@@ -184,5 +185,8 @@ def stock_cover(stock: DataFrame, forecast: DataFrame, as_of: Column) -> DataFra
         "current_stock",
         "forecast",
         cover.alias("cover_days"),
-        F.date_add(as_of, F.floor(cover).cast("int")).alias("stockout_date"),
+        F.when(
+            F.floor(cover).between(F.datediff(first_date, as_of), F.datediff(last_date, as_of)),
+            F.date_add(as_of, F.floor(cover).try_cast("int")),
+        ).alias("stockout_date"),
     )

@@ -23,7 +23,7 @@ CATALOG_FIELDS = ["product_code", "product_name", "unit_conversion"]
 
 def _counted() -> Column:
     # voided must be exactly 0: NULL fails the test.
-    return F.coalesce(F.col("voided") == 0, F.lit(False))
+    return F.col("voided") == 0
 
 
 def _signed_quantity() -> Column:
@@ -87,7 +87,7 @@ def _site_balances(
         .groupBy("site_id", "product_id")
         .agg(_decimal_balance().alias("current_stock"))
     )
-    active = catalog.where(F.coalesce(F.col("voided") == 0, F.lit(False))).select(
+    active = catalog.where(F.col("voided") == 0).select(
         "site_id", "product_id", *CATALOG_FIELDS
     )
     return balances.join(active, ["site_id", "product_id"], "inner")

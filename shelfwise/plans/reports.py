@@ -21,6 +21,14 @@ from shelfwise.operators.plan import REPORT_COLUMNS
 
 PREVIEW_ROWS = 15
 FORMATS = ("parquet", "csv")
+#: Text comes back from CSV as it was written, with its outer blanks, quotes, backslashes and line breaks.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def run_stamp_now(now: dt.datetime | None = None) -> str:
@@ -56,7 +64,7 @@ def export_report(
             .partitionBy("run_stamp", *partition_by)
         )
         if fmt == "csv":
-            writer.option("header", True).csv(folder)
+            writer.options(**CSV_OPTIONS).csv(folder)
         else:
             writer.parquet(folder)
         return True
@@ -76,7 +84,7 @@ def read_exported(
     fields = [T.StructField("run_stamp", T.StringType()), *partition_schema]
     full = T.StructType([*schema.fields, *fields])
     reader = spark.read.schema(full)
-    df = reader.option("header", True).csv(folder) if fmt == "csv" else reader.parquet(folder)
+    df = reader.options(**CSV_OPTIONS, multiLine=True).csv(folder) if fmt == "csv" else reader.parquet(folder)
     names = [f.name for f in fields] + [f.name for f in schema.fields]
     return df.where(F.col("run_stamp") == run_stamp).select(*names)
 

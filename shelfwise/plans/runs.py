@@ -11,7 +11,6 @@ pairs.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -31,7 +30,7 @@ from shelfwise.operators.plan import replenishment_plan, units_needed
 from shelfwise.operators.safety import safety_stock
 from shelfwise.operators.stock import DEFAULT_SITES, stock_extract
 from shelfwise.operators.suppliers import DEFAULT_RECENT_DAYS, best_supplier
-from shelfwise.plans.reports import export_report, read_exported, report_preview, run_stamp_now
+from shelfwise.plans.reports import PREVIEW_ROWS, export_report, read_exported, report_preview, run_stamp_now
 from shelfwise.sources.feeds import (
     load_purchase_feed,
     parse_purchase_lines,
@@ -42,7 +41,6 @@ from shelfwise.sources.feeds import (
 from shelfwise.sources.tables import SourceTables
 from shelfwise.workspace import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
 
 COVERAGE_CHOICES = (7, 15, 21, 30)
 DEFAULT_PAIRS = tuple((m, c) for m in METHODS for c in COVERAGE_CHOICES)
@@ -168,11 +166,10 @@ def _check_pair(method: str, coverage_days: int) -> None:
 
 def _announce(report: DataFrame, written: bool, stamp: str) -> None:
     if not written:
-        log.info("run %s: nothing needs buying, no report written", stamp)
+        print(f"Run {stamp}: nothing needs buying, no report written")
         return
-    preview = report_preview(report).collect()
-    log.info("run %s: report written; first %d rows:\n%s", stamp, len(preview),
-             "\n".join(str(r.asDict()) for r in preview))
+    print(f"Run {stamp}: report written; its first rows:")
+    report_preview(report).show(PREVIEW_ROWS, truncate=False)
 
 
 def run_report(
@@ -188,18 +185,18 @@ def run_report(
     """Forecast by ``method``, plan for ``coverage_days`` and export the report.
 
     Returns the report rows as written (read back from the export), or the
-    empty report.  An empty report writes nothing and the run logs that
-    nothing needs buying; otherwise the 15-row preview is logged.
+    empty report.  An empty report writes nothing and the run says that
+    nothing needs buying; otherwise it shows a 15-row preview of the written rows.
     """
     _check_pair(method, coverage_days)
     stamp = run_stamp or run_stamp_now()
     forecast = demand_forecast(inputs.sales, settings.days, method, settings.window)
     report = plan_from_forecast(inputs, forecast, coverage_days, as_of, settings)
     written = export_report(report, folder, stamp, fmt)
+    if written:
+        report = read_exported(report.sparkSession, folder, stamp, report.schema, fmt).drop("run_stamp")
     _announce(report, written, stamp)
-    if not written:
-        return report
-    return read_exported(report.sparkSession, folder, stamp, report.schema, fmt).drop("run_stamp")
+    return report
 
 
 def replenishment_run(

@@ -184,7 +184,9 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     exploded = files.where(F.col("value") != "").select(
         "path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
     )
-    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root) + "/", "")
+    # Spark reports paths percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_replace(path, "^.*?" + re.escape(root) + "/", "")
     return exploded.select(
         relative.alias("file_name"),
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
