@@ -58,19 +58,20 @@ class _Counters:
             for at in range(0, self.once.shape[1], size):
                 once = self.once[row, at : at + size]
                 if once.any():
-                    values = [[row], [at // size], [once.tobytes()], [self.twice[row, at : at + size].tobytes()]]
+                    packed = [pa.compress(c, "zstd", asbytes=True) for c in (once, self.twice[row, at : at + size])]
+                    values = [[row], [at // size], packed[:1], packed[1:]]
                     names = ["row", "block", "once", "twice"]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names
                     )
 
 
-def _merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the blocks of one partition, a few megabytes at a time."""
+def _merge(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Merge the blocks of one partition, each of ``size`` bytes when unpacked."""
     merged: dict[tuple[int, int], list[np.ndarray]] = {}
     for part in parts:
         for row in part.to_pylist():
-            once, twice = np.frombuffer(row["once"], np.uint8), np.frombuffer(row["twice"], np.uint8)
+            once, twice = (np.frombuffer(pa.decompress(row[c], size, "zstd"), np.uint8) for c in ("once", "twice"))
             if (key := (row["row"], row["block"])) in merged:
                 seen = merged[key]
                 seen[1] |= twice | (seen[0] & once)
@@ -107,13 +108,13 @@ def sketch_repeats(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterat
                 counters.add(hashes)
         yield from counters.blocks()
 
+    size, cells_bytes = 1 << (BLOCK_BITS - 3), 1 << (bits - 3)
     merged = (
         rows.mapInArrow(count, BLOCKS)
         .repartition("row", "block")
-        .mapInArrow(_merge, "row int, block int, twice binary")
+        .mapInArrow(lambda parts: _merge(parts, min(size, cells_bytes)), "row int, block int, twice binary")
     )
-    cells = np.zeros((ROWS, 1 << (bits - 3)), dtype=np.uint8)
-    size = 1 << (BLOCK_BITS - 3)
+    cells = np.zeros((ROWS, cells_bytes), dtype=np.uint8)
     for block in merged.toLocalIterator():
         part = np.frombuffer(block.twice, np.uint8)
         cells[block.row, block.block * size : block.block * size + len(part)] = part

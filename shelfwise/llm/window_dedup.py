@@ -4,10 +4,12 @@ A window is a run of consecutive words of one document.  Every word covered
 by a window that also starts in a document with a smaller doc_id is removed.
 
 A count-min sketch over all windows comes first.  It overestimates counts, so
-windows it holds to be unique are unique.  Only the others are grouped exactly
-by their hash, which finds the smallest doc_id of each; no repeat is lost.
-Exact copies of a text are represented by their smallest doc_id in this
-search, since a later copy is removed whole anyway.
+windows it holds to be unique are unique.  The others lie in stretches, which
+are cut at windows chosen by their hash, so that copies of a passage fall into
+equal segments wherever they stand.  A segment that an earlier document has is
+a repeat as a whole.  Only the first copy of each segment is grouped exactly,
+window by window; no repeat is lost, and a passage that a million documents
+share is grouped once.
 """
 
 from __future__ import annotations
@@ -16,16 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeat_sketch import RepeatSketch, sketch_repeats
-from shelfwise.workspace import ensure_checkpoint_dir
+from shelfwise.workspace import new_folder
 
 WINDOW_WORDS = 13
 SKETCH_BITS = 28
 #: Hashes are sketched in blocks of about this many.
 HASHES_AT_ONCE = 2_000_000
+#: Segments have about this many windows.
+SEGMENT_WINDOWS = 16
 #: Odd constants that mix word hashes into a window hash.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(0xD6E8FEB86659FD93)
@@ -88,26 +92,51 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
         yield ids, texts
 
 
-def _candidates(texts: DataFrame, sketch: RepeatSketch, n: int) -> DataFrame:
-    """doc_id, at and hash of every window that may be repeated."""
+def _segment_edges(hashes: np.ndarray, windows: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of each segment of possibly repeated windows."""
+    at = np.flatnonzero(repeated)
+    opens = hashes[at] % np.uint64(SEGMENT_WINDOWS) == 0
+    opens |= np.diff(at, prepend=-2) != 1
+    opens |= np.isin(at, np.cumsum(windows) - windows)
+    first = np.flatnonzero(opens)
+    return at[first], np.diff(first, append=len(at))
+
+
+def _segments(texts: DataFrame, sketch: RepeatSketch, n: int, with_hashes: bool = False) -> DataFrame:
+    """Segments of possibly repeated windows: a hash of the content, place and size, and the window hashes if asked."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, part in _slices(batch):
                 hashes, windows = window_hashes(part, n)
-                found = np.flatnonzero(sketch.repeated(hashes))
-                of = np.repeat(np.arange(len(ids)), windows)[found]
-                at = found - (np.cumsum(windows) - windows)[of]
-                columns = [np.array(ids, dtype=np.int64)[of], at.astype(np.int32), hashes[found].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "at", "hash"])
-
-    return texts.select("doc_id", "text").mapInArrow(find, "doc_id long, at int, hash long")
+                firsts, sizes = _segment_edges(hashes, windows, sketch.repeated(hashes))
+                if not len(firsts):
+                    continue
+                ends = np.cumsum(sizes)
+                within = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+                inside = hashes[np.repeat(firsts, sizes) + within]
+                mixed = (inside ^ (within.astype(np.uint64) * FOLD)) * MIX
+                content = np.add.reduceat((mixed ^ (mixed >> np.uint64(32))) * FOLD, ends - sizes)
+                of = np.searchsorted(np.cumsum(windows), firsts, side="right")
+                starts = firsts - (np.cumsum(windows) - windows)[of]
+                columns = [content.view(np.int64), np.array(ids, dtype=np.int64)[of], starts.astype(np.int32), sizes.astype(np.int32)]
+                arrays, names = [pa.array(c) for c in columns], ["segment", "doc_id", "start", "windows"]
+                if with_hashes:
+                    offsets = np.concatenate(([0], ends)).astype(np.int32)
+                    arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(inside.view(np.int64))))
+                    names.append("hashes")
+                yield pa.RecordBatch.from_arrays(arrays, names)
+
+    schema = "segment long, doc_id long, start int, windows int"
+    return texts.mapInArrow(find, schema + ", hashes array<long>" * with_hashes)
 
 
 def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """doc_id and ``starts``, the sorted starts of its windows that a smaller doc_id also has.
+    """doc_id and ``repeats``, where a smaller doc_id has the same windows.
 
-    Only documents with such a window are listed.  doc_id is taken to be unique.
+    A repeat has the start and number of windows of a segment, and the offsets
+    in it of the repeated windows, or null if all are.  Only documents with a
+    repeat are listed.  doc_id is taken to be unique.
     """
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -116,19 +145,40 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
             for at in range(0, len(hashes), HASHES_AT_ONCE):
                 yield hashes[at : at + HASHES_AT_ONCE]
 
-    texts = docs.select("doc_id", "text")
-    found = _candidates(texts, sketch_repeats(texts, hashes_of, sketch_bits), n)
-    first = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = found.join(first.select("hash", "first"), "hash").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("starts"))
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    sketch = sketch_repeats(texts, hashes_of, sketch_bits)
+    # The table also lets the join below split a segment that very many documents share.
+    folder = new_folder(spark, "passages")
+    firsts = _segments(texts, sketch, n, with_hashes=True).groupBy("segment")
+    firsts.agg(F.min("doc_id").alias("first"), F.first("hashes").alias("hashes")).write.parquet(folder)
+    firsts = spark.read.parquet(folder)
+
+    segments = _segments(texts, sketch, n)
+    whole = segments.join(firsts.select("segment", "first"), "segment").where("doc_id > first")
+    single = firsts.select("segment", "first", F.posexplode("hashes").alias("at", "hash"))
+    single = single.withColumn("lowest", F.min("first").over(Window.partitionBy("hash"))).where("first > lowest")
+    partly = single.groupBy("segment", F.col("first").alias("doc_id")).agg(F.collect_list("at").alias("offsets"))
+    repeats = whole.select("doc_id", "start", "windows", F.lit(None).cast("array<int>").alias("offsets")).unionByName(
+        segments.join(partly, ["segment", "doc_id"]).select("doc_id", "start", "windows", "offsets")
+    )
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "offsets")).alias("repeats"))
 
 
-def _without(text: bytes, starts: list[int], n: int) -> tuple[int, int, bytes]:
+def _without(text: bytes, repeats: list[dict], n: int) -> tuple[int, int, bytes]:
+    """Number of words, number of removed words, and the kept words joined."""
     words = text.split()
-    drop = np.zeros(len(words) + 1, dtype=np.int32)
-    np.add.at(drop, starts, 1)
-    np.add.at(drop, np.minimum(np.array(starts, dtype=np.int64) + n, len(words)), -1)
-    covered = np.cumsum(drop[:-1]) > 0
+    if not repeats:
+        return len(words), 0, b" ".join(words)
+    edges = np.zeros(len(words) + 1, dtype=np.int32)
+    for r in repeats:
+        if r["offsets"] is None:
+            edges[r["start"]] += 1
+            edges[r["start"] + r["windows"] - 1 + n] -= 1
+        else:
+            at = r["start"] + np.array(r["offsets"])
+            edges[at] += 1
+            np.subtract.at(edges, at + n, 1)
+    covered = np.cumsum(edges[:-1]) > 0
     kept = [word for word, gone in zip(words, covered.tolist()) if not gone]
     return len(words), int(covered.sum()), b" ".join(kept)
 
@@ -139,33 +189,15 @@ def drop_repeated_passages(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits:
     One row per document.  A null text has no words.  Texts shorter than a
     window are kept whole, apart from their white space.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    # Later copies of a text are covered entirely; the first one speaks for all in the search.
-    owners = docs.select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), F.length("text").alias("c"))
-    first = owners.groupBy("a", "b", "c").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    copies = owners.join(first.where("doc_id < last").select("a", "b", "c", F.col("doc_id").alias("first")), ["a", "b", "c"])
-    copies = copies.where("doc_id > first").select("doc_id").checkpoint()
-    single = docs.select("doc_id", "text").join(copies, "doc_id", "left_anti")
-    starts = repeated_windows(single, n, sketch_bits).unionByName(
-        copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"))
-    )
-    marked = docs.select("doc_id", "text").join(starts.withColumn("hit", F.lit(True)), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(repeated_windows(docs, n, sketch_bits), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             texts = batch.column("text").cast(pa.binary())
-            for doc_id, text, starts_at, hit in zip(
-                batch.column("doc_id").to_pylist(), texts, batch.column("starts"), batch.column("hit").to_pylist()
-            ):
-                text = text.as_py() or b""
-                if hit:
-                    whole = not starts_at.is_valid
-                    at = np.arange(max(0, len(text.split()) - n + 1)) if whole else starts_at.values.to_numpy()
-                    rows.append((doc_id, *_without(text, at, n)))
-                else:
-                    words = text.split()
-                    rows.append((doc_id, len(words), 0, b" ".join(words)))
+            rows = [
+                (doc_id, *_without(text.as_py() or b"", repeats.as_py(), n))
+                for doc_id, text, repeats in zip(batch.column("doc_id").to_pylist(), texts, batch.column("repeats"))
+            ]
             columns = list(zip(*rows)) or [[], [], [], []]
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
