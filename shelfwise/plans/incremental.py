@@ -35,6 +35,9 @@ from shelfwise.operators.extracts import (
     shorten_supplier_names,
 )
 
+#: Marks staged partitions that are in place.
+APPLIED = "_APPLIED"
+
 DAILY_SALES_SCHEMA = ddl_schema(
     "product_id STRING, quantity DOUBLE, total_amount DOUBLE, sale_date DATE"
 )
@@ -72,6 +75,44 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def _replace_partitions(
+    spark: SparkSession, staged: str, target: str, partition_by: Sequence[str], schema: T.StructType
+) -> None:
+    """Put the staged partitions in the place of the target's, then mark them as applied."""
+    (
+        spark.read.schema(schema)
+        .parquet(staged)
+        .hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(target)
+    )
+    fs, marker = _fs_path(spark, f"{staged}/{APPLIED}")
+    fs.create(marker).close()
+
+
+def finish_interrupted_upsert(
+    spark: SparkSession, target: str, partition_by: Sequence[str], schema: T.StructType
+) -> None:
+    """Apply partitions that an earlier call staged in full but did not put in place.
+
+    Folders of earlier calls are left where they are: applied ones carry a
+    marker, and those without Spark's success file were never complete.
+    """
+    fs, root = _fs_path(spark, _staging_root(target))
+    if not fs.exists(root):
+        return
+    for status in fs.listStatus(root):
+        staged = status.getPath().toString()
+        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{APPLIED}"):
+            _replace_partitions(spark, staged, target, partition_by, schema)
+
+
+def _staging_root(target: str) -> str:
+    return f"{target.rstrip('/')}_staging"
+
+
 def upsert_partitions(
     updates: DataFrame,
     target: str,
@@ -87,10 +128,15 @@ def upsert_partitions(
     updates, staged, and written back with dynamic partition overwrite.
     Rows of ``updates`` must carry absolute values, which makes a repeated
     call idempotent.
+
+    Spark deletes a partition before it moves the new one in.  If a job dies
+    between the two, the staged copy stays, and the next call puts it in
+    place first.  A table takes one writer at a time.
     """
     spark = updates.sparkSession
+    finish_interrupted_upsert(spark, target, partition_by, schema)
     columns = [f.name for f in schema.fields]
-    updates = updates.select(*columns)
+    updates = updates.select(*columns).persist()
     existing = read_partitioned(spark, target, schema)
     touched = updates.select(*partition_by).distinct()
     kept = (
@@ -98,20 +144,13 @@ def upsert_partitions(
         .join(updates.select(*keys), list(keys), "left_anti")
         .select(*columns)
     )
-    merged = kept.unionByName(updates)
-    staging = f"{target.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
+    staged = f"{_staging_root(target)}/{uuid.uuid4().hex}"
     try:
-        (
-            spark.read.schema(schema)
-            .parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(target)
-        )
+        kept.unionByName(updates).write.parquet(staged)
     finally:
-        remove_own_folder(spark, staging)
+        updates.unpersist()
+    _replace_partitions(spark, staged, target, partition_by, schema)
+    remove_own_folder(spark, staged)
 
 
 # -- daily sales --------------------------------------------------------------
