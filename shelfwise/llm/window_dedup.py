@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeat_sketch import RepeatSketch, sketch_repeats
@@ -147,7 +147,7 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
 
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     sketch = sketch_repeats(texts, hashes_of, sketch_bits)
-    # The table also lets the join below split a segment that very many documents share.
+    # Stored, so that the join below can split a segment that very many documents share.
     folder = new_folder(spark, "passages")
     firsts = _segments(texts, sketch, n, with_hashes=True).groupBy("segment")
     firsts.agg(F.min("doc_id").alias("first"), F.first("hashes").alias("hashes")).write.parquet(folder)
@@ -156,7 +156,10 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
     segments = _segments(texts, sketch, n)
     whole = segments.join(firsts.select("segment", "first"), "segment").where("doc_id > first")
     single = firsts.select("segment", "first", F.posexplode("hashes").alias("at", "hash"))
-    single = single.withColumn("lowest", F.min("first").over(Window.partitionBy("hash"))).where("first > lowest")
+    # Stored as well, so that the join can split a window that very many segments share.
+    lowest = single.groupBy("hash").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
+    lowest.where("lowest < highest").select("hash", "lowest").write.parquet(f"{folder}-windows")
+    single = single.join(spark.read.parquet(f"{folder}-windows"), "hash").where("first > lowest")
     partly = single.groupBy("segment", F.col("first").alias("doc_id")).agg(F.collect_list("at").alias("offsets"))
     repeats = whole.select("doc_id", "start", "windows", F.lit(None).cast("array<int>").alias("offsets")).unionByName(
         segments.join(partly, ["segment", "doc_id"]).select("doc_id", "start", "windows", "offsets")
