@@ -158,46 +158,48 @@ def feed_daily_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- forecasts --------------------------------------------------------------------
+# These read the stored daily sales, so that finding the latest dates costs no
+# second join of the invoices.
 
 
 def trailing_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.trailing_sales(_sales(_tables(spark, base_dir)), PLAN_DAYS)
+    return forecast.trailing_sales(sales_extract_job(spark, base_dir), PLAN_DAYS)
 
 
 def demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.demand_forecast(_sales(_tables(spark, base_dir)), PLAN_DAYS, "mean", 7)
+    return forecast.demand_forecast(sales_extract_job(spark, base_dir), PLAN_DAYS, "mean", 7)
 
 
 def forecast_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.demand_forecast(_sales(_tables(spark, base_dir)), PLAN_DAYS, "mean", 7)
+    return forecast.demand_forecast(sales_extract_job(spark, base_dir), PLAN_DAYS, "mean", 7)
 
 
 def forecast_rolling_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.demand_forecast(_sales(_tables(spark, base_dir)), PLAN_DAYS, "rolling", 7)
+    return forecast.demand_forecast(sales_extract_job(spark, base_dir), PLAN_DAYS, "rolling", 7)
 
 
 def forecast_weighted_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.demand_forecast(_sales(_tables(spark, base_dir)), PLAN_DAYS, "weighted", 7)
+    return forecast.demand_forecast(sales_extract_job(spark, base_dir), PLAN_DAYS, "weighted", 7)
 
 
 def forecast_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.demand_forecast(_sales(_tables(spark, base_dir)), PLAN_DAYS, "trend", 7)
+    return forecast.demand_forecast(sales_extract_job(spark, base_dir), PLAN_DAYS, "trend", 7)
 
 
 def forecast_all_methods_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.forecast_all_methods(_sales(_tables(spark, base_dir)), 60, 7)
+    return forecast.forecast_all_methods(sales_extract_job(spark, base_dir), 60, 7)
 
 
 def forecast_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.forecast_backtest(_sales(_tables(spark, base_dir)))
+    return backtest.forecast_backtest(sales_extract_job(spark, base_dir))
 
 
 def forecast_method_choice_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.forecast_method_choice(backtest.forecast_backtest(_sales(_tables(spark, base_dir))))
+    return backtest.forecast_method_choice(backtest.forecast_backtest(sales_extract_job(spark, base_dir)))
 
 
 def safety_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(_tables(spark, base_dir))
+    sales = sales_extract_job(spark, base_dir)
     return safety.safety_stock(sales, planning_date(sales), 2, PLAN_SAFETY_DAYS)
 
 
@@ -209,23 +211,23 @@ def purchase_unit_costs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_supplier_price_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return suppliers.latest_supplier_price(_purchases(_tables(spark, base_dir)))
+    return suppliers.latest_supplier_price(purchases_extract_job(spark, base_dir))
 
 
 def recent_best_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return suppliers.recent_best_supplier(_purchases(_tables(spark, base_dir)))
+    return suppliers.recent_best_supplier(purchases_extract_job(spark, base_dir))
 
 
 def stale_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return suppliers.stale_products(_purchases(_tables(spark, base_dir)))
+    return suppliers.stale_products(purchases_extract_job(spark, base_dir))
 
 
 def fallback_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return suppliers.fallback_supplier(_purchases(_tables(spark, base_dir)))
+    return suppliers.fallback_supplier(purchases_extract_job(spark, base_dir))
 
 
 def best_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return suppliers.best_supplier(_purchases(_tables(spark, base_dir)))
+    return suppliers.best_supplier(purchases_extract_job(spark, base_dir))
 
 
 # -- packs and the plan -----------------------------------------------------------

@@ -10,6 +10,12 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+@pytest.fixture(autouse=True)
+def whole_plans(monkeypatch):
+    """Leave extracts unwritten, so that a job's plan shows how they are made."""
+    monkeypatch.setattr(jobs, "_stored", lambda extract, name: extract)
+
+
 def _plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -30,3 +36,8 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = jobs.stock_extract_job(spark, os.path.join(data_dir, "sf0.001"))
     text = _plan_text(df)
     assert "PushedFilters" in text and "warehouse_id" in text
+
+
+def test_void_invoices_are_left_out_by_the_scan(spark, data_dir):
+    text = _plan_text(jobs.sales_extract_job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "EqualTo(voided,0)" in text
