@@ -59,26 +59,38 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BLANK}]+"), "")
 
 
-def class_counts(text: Column) -> Column:
+def class_counts(text: Column, solid: Column, rest: Column) -> Column:
     """Counts of other letters, capitals, digits, blanks, punctuation and symbols.
 
-    Each pass works on what the one before left, so few read the whole text.
+    ``solid`` is the text without blanks and ``rest`` that without letters, so
+    few passes read the whole text.
     """
+    counts = F.struct(
+        _count(solid, r"\p{Lu}").alias("capitals"), _count(rest, r"\p{Nd}").alias("digits"), _count(rest, MARKS).alias("marks")
+    )
+    return _let(
+        counts,
+        lambda n: F.array(
+            F.length(solid) - F.length(rest) - n["capitals"],
+            n["capitals"],
+            n["digits"],
+            F.length(text) - F.length(solid),
+            n["marks"],
+            F.length(rest) - n["digits"] - n["marks"],
+        ),
+    )
 
-    def of_solid(solid: Column) -> Column:
-        return _let(
-            F.regexp_replace(solid, r"\p{L}+", ""),
-            lambda rest: F.array(
-                F.length(solid) - F.length(rest) - _count(solid, r"\p{Lu}"),
-                _count(solid, r"\p{Lu}"),
-                _count(rest, r"\p{Nd}"),
-                F.length(text) - F.length(solid),
-                _count(rest, MARKS),
-                F.length(rest) - _count(rest, r"\p{Nd}") - _count(rest, MARKS),
-            ),
-        )
 
-    return _let(F.regexp_replace(text, f"[{BLANK}]+", ""), of_solid)
+def _with_parts(docs: DataFrame) -> DataFrame:
+    """The documents with a struct ``quality`` of the text, its words, and the text without blanks and without letters."""
+    text = F.coalesce("text", F.lit(""))
+    parts = docs.withColumn("quality", F.struct(text.alias("text"), text_words(F.col("text")).alias("words")))
+    for name, part in (
+        ("solid", F.array_join("quality.words", "")),
+        ("rest", F.regexp_replace("quality.solid", r"\p{L}+", "")),
+    ):
+        parts = parts.withColumn("quality", F.col("quality").withField(name, part))
+    return parts
 
 
 def repeated_window_words(words: Column, n: int = WINDOW_WORDS) -> Column:
@@ -108,10 +120,11 @@ def repeated_window_words(words: Column, n: int = WINDOW_WORDS) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(_let(ordered, covered))
 
     def of_words(w: Column) -> Column:
+        """``w`` holds a hash per word."""
         windows = F.transform(F.sequence(F.lit(1), F.size(w) - (n - 1)), lambda i: F.xxhash64(F.slice(w, i, F.lit(n))))
         return F.when(F.size(w) <= n, F.lit(0)).otherwise(_let(windows, of_hashes))
 
-    return _let(words, of_words)
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
 
 def repeated_lines(text: Column) -> Column:
@@ -142,7 +155,8 @@ def language_references(docs: DataFrame) -> LanguageReferences:
     counts.unpersist()
     by_word = {(r.lang, r.word): r.n for r in found}
     classes = (
-        tagged.select("lang", F.posexplode(class_counts(F.col("text"))).alias("at", "n"))
+        _with_parts(tagged)
+        .select("lang", F.posexplode(class_counts(*[F.col(f"quality.{c}") for c in ("text", "solid", "rest")])).alias("at", "n"))
         .groupBy("lang", "at")
         .agg(F.sum("n").alias("n"))
         .collect()
@@ -161,47 +175,66 @@ def _shares(counts: list[int]) -> list[float]:
     return [n / total for n in counts]
 
 
-def _distance(counts: Column, shares: list[float]) -> Column:
-    """Jensen-Shannon distance, 0 to 1, between a histogram and fixed shares."""
+def _nearest(entries: Column, languages: int) -> Column:
+    """Jensen-Shannon distance, 0 to 1, to the nearest language; null without languages.
 
-    def part(p: Column, mean: Column) -> Column:
-        return F.when(p > 0, p * F.log2(p / mean)).otherwise(F.lit(0.0))
+    Each entry of a histogram has ``p``, its share in the text, and ``q``, its
+    share in each language.  Entries that the text lacks add half of their
+    ``q``; so they may be left out, and the sum starts from the half of all.
+    """
 
-    total = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
-    terms = _let(
-        F.greatest(total, F.lit(1.0)),
-        lambda t: F.zip_with(
-            counts,
-            F.array(*[F.lit(s) for s in shares]),
-            lambda n, q: part(n / t, (n / t + q) / 2) + part(q, (n / t + q) / 2),
-        ),
-    )
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+    def part(p: Column, q: Column) -> Column:
+        added = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)) - q
+        return F.when(p <= 0, F.lit(0.0)).when(q > 0, added).otherwise(p)
 
+    def distance(language: Column) -> Column:
+        return F.aggregate(entries, F.lit(1.0), lambda total, e: total + part(e["p"], e["q"][language]))
 
-def _nearest(counts: Column, references: list[list[float]]) -> Column:
-    """Distance to the nearest language, null without languages."""
-    if not references:
+    if not languages:
         return F.lit(None).cast("double")
-    return F.array_min(_let(counts, lambda c: F.array(*[_distance(c, shares) for shares in references])))
+    divergences = F.transform(F.array(*[F.lit(k) for k in range(languages)]), distance)
+    return F.sqrt(F.greatest(F.array_min(divergences) / 2, F.lit(0.0)))
 
 
-def word_histogram(words: Column, function_words: list[str]) -> Column:
-    """Counts of each function word, then of all other words."""
+def _by_language(shares: list[list[float]]) -> list[Column]:
+    """For each entry of the histograms, its share in every language."""
+    return [F.array(*[F.lit(float(x)) for x in of_entry]) for of_entry in zip(*shares)]
 
-    def counted(lowered: Column) -> Column:
-        known = F.filter(lowered, lambda w: w.isin(function_words))
-        return _let(
-            known,
-            lambda k: F.concat(
-                F.transform(F.array(*[F.lit(w) for w in function_words]), lambda w: F.size(k) - F.size(F.array_remove(k, w))),
-                F.array(F.size(lowered) - F.size(k)),
-            ),
+
+def class_distance(counts: Column, shares: list[list[float]]) -> Column:
+    """Distance of a text's character classes to the nearest language."""
+    if not shares:
+        return F.lit(None).cast("double")
+
+    def entries(n: Column) -> Column:
+        total = F.greatest(F.aggregate(n, F.lit(0), lambda a, x: a + x), F.lit(1))
+        return _let(total, lambda t: F.zip_with(n, F.array(*_by_language(shares)), lambda x, q: F.struct((x / t).alias("p"), q.alias("q"))))
+
+    return _let(_let(counts, entries), lambda e: _nearest(e, len(shares)))
+
+
+def word_distance(words: Column, function_words: list[str], shares: list[list[float]]) -> Column:
+    """Distance of a text's function words, and the share of all others, to the nearest language."""
+    if not shares:
+        return F.lit(None).cast("double")
+    *of_words, of_others = _by_language(shares)
+
+    def entry(n: Column, q: Column) -> Column:
+        return F.struct((n / F.greatest(F.size(words), F.lit(1))).alias("p"), q.alias("q"))
+
+    def entries(known: Column) -> Column:
+        others = F.array(entry(F.size(words) - F.size(known), of_others))
+        if not function_words:
+            return others
+        shares_of = F.create_map(*[c for word, q in zip(function_words, of_words) for c in (F.lit(word), q)])
+        found = F.transform(
+            F.array_distinct(known),
+            lambda w: entry(F.size(known) - F.size(F.array_remove(known, w)), F.element_at(shares_of, w)),
         )
+        return F.concat(found, others)
 
-    if not function_words:
-        return F.array(F.size(words))
-    return _let(F.transform(words, lambda w: F.lower(w)), counted)
+    known = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(function_words))
+    return _let(_let(known, entries), lambda e: _nearest(e, len(shares)))
 
 
 def judge_documents(docs: DataFrame, references: LanguageReferences | None = None) -> DataFrame:
@@ -215,23 +248,21 @@ def judge_documents(docs: DataFrame, references: LanguageReferences | None = Non
     ``quality`` is replaced.
     """
     references = references or language_references(docs)
-    text = F.coalesce("text", F.lit(""))
-    counted = docs.withColumn("quality", F.struct(text.alias("text"), text_words(F.col("text")).alias("words")))
-    text, words = F.col("quality.text"), F.col("quality.words")
-    measured = counted.withColumn(
+    text, words, solid, rest = (F.col(f"quality.{c}") for c in ("text", "words", "solid", "rest"))
+    measured = _with_parts(docs).withColumn(
         "quality",
         F.struct(
             F.size(words).cast("long").alias("n_words"),
-            (F.length(text) - _count(text, BLANK)).cast("long").alias("word_chars"),
-            _count(text, "#*$%&|<>").cast("long").alias("n_symbols"),
+            F.length(solid).cast("long").alias("word_chars"),
+            _count(rest, "#*$%&|<>").cast("long").alias("n_symbols"),
             repeated_lines(text).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
-            F.when(F.length(text) >= MIN_CHARS_FOR_CLASSES, _nearest(class_counts(text), references.classes)).alias(
-                "class_distance"
-            ),
+            F.when(
+                F.length(text) >= MIN_CHARS_FOR_CLASSES, class_distance(class_counts(text, solid, rest), references.classes)
+            ).alias("class_distance"),
             F.when(
                 F.size(words) >= MIN_WORDS_FOR_FUNCTION_WORDS,
-                _nearest(word_histogram(words, references.function_words), references.words),
+                word_distance(words, references.function_words, references.words),
             ).alias("word_distance"),
         ),
     )
