@@ -201,38 +201,43 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sketch_bits: int = SK
             yield np.concatenate(held)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: list[list] = []
-        group: list = []
-        size = of_group = 0
+        waiting: list[tuple] = []
+        group: dict[bytes, list[tuple]] = {}
+        anchor, size = None, 0
 
-        def solve(rows: list, compare) -> pa.RecordBatch:
+        def solve(rows: list[tuple], compare) -> pa.RecordBatch:
             windows = np.array([r[3] for r in rows], dtype=np.int64)
-            segments = [r[4] for r in rows]
-            return _runs([r[1] for r in rows], [r[2] for r in rows], windows, compare(segments, windows, length), length)
+            repeated = compare([r[4] for r in rows], windows, length)
+            return _runs([r[1] for r in rows], [r[2] for r in rows], windows, repeated, length)
+
+        def close() -> Iterator[pa.RecordBatch]:
+            """Equal segments are repeats as a whole; one of each is compared with the others."""
+            nonlocal waiting, size
+            copies = [row for rows in group.values() if len(rows) > 1 for row in rows]
+            if copies:
+                yield solve(copies, lambda _, windows, __: np.ones(windows.sum(), dtype=bool))
+            of_group = sum(map(len, group))
+            if of_group > BYTES_PER_SORT:
+                yield solve([rows[0] for rows in group.values()], _repeated_by_hash)
+            elif len(group) > 1:
+                waiting += [rows[0] for rows in group.values()]
+                size += of_group
+            if size > BYTES_PER_SORT:
+                yield solve(waiting, _repeated_by_sorting)
+                waiting, size = [], 0
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if row[4] is None:
                     yield _runs([row[1]], [row[2]], np.array([row[3]]), np.ones(row[3], dtype=bool), length)
                     continue
-                if group and group[0][0] != row[0]:
-                    if of_group > BYTES_PER_SORT:
-                        yield solve(group, _repeated_by_hash)
-                    elif len(group) > 1:
-                        groups += group
-                        size += of_group
-                    if size > BYTES_PER_SORT:
-                        yield solve(groups, _repeated_by_sorting)
-                        groups, size = [], 0
-                    group, of_group = [], 0
-                group.append(row)
-                of_group += len(row[4])
-        if of_group > BYTES_PER_SORT:
-            yield solve(group, _repeated_by_hash)
-        elif len(group) > 1:
-            groups += group
-        if groups:
-            yield solve(groups, _repeated_by_sorting)
+                if row[0] != anchor:
+                    yield from close()
+                    anchor, group = row[0], {}
+                group.setdefault(row[4], []).append(row)
+        yield from close()
+        if waiting:
+            yield solve(waiting, _repeated_by_sorting)
 
     sketch = sketch_repeats(docs.select("text"), hashes_of, sketch_bits)
     segments = _segments(docs.select("doc_id", "text"), sketch, length)
