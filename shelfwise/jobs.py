@@ -111,6 +111,10 @@ def ledger_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock.ledger_balance(_tables(spark, base_dir).stock_ledger)
 
 
+def stockout_periods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock.stockout_periods(_tables(spark, base_dir).stock_ledger)
+
+
 def site_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return stock.site_stock(t.stock_ledger, t.product_catalog)
@@ -230,6 +234,10 @@ def best_supplier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return suppliers.best_supplier(purchases_extract_job(spark, base_dir))
 
 
+def supplier_price_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return suppliers.supplier_price_trend(_purchases(_tables(spark, base_dir)))
+
+
 # -- packs and the plan -----------------------------------------------------------
 
 
@@ -308,6 +316,16 @@ def report_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.read_exported(spark, folder, stamp, report.schema)
 
 
+def supplier_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one order per supplier, and return the size and cost of each."""
+    stamp = reports.run_stamp_now()
+    report = _plan(_inputs(spark, base_dir))
+    folder = new_folder(spark, "orders")
+    if not reports.export_orders(report, folder, stamp):
+        return reports.order_totals(report)
+    return reports.order_totals(reports.read_orders(spark, folder, stamp, report.schema))
+
+
 def replenishment_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
     stamp = reports.run_stamp_now()
     inputs = _inputs(spark, base_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ledger_round, pad_id
@@ -150,3 +150,40 @@ def site_catalog_conflicts(catalog: DataFrame, site_a: str = "A", site_b: str =
         .where(~same)
         .select("product_id", "code_a", "code_b", "name_a", "name_b", "conversion_a", "conversion_b")
     )
+
+
+def stockout_periods(ledger: DataFrame) -> DataFrame:
+    """The periods in which a product closed every day without stock in a warehouse.
+
+    A day closes at 0 or less by all counted movements up to its end; days
+    without movements keep the balance of the day before.  Periods run up to
+    the latest movement of the whole ledger, and those that reach it are
+    ongoing.  Movements are summed per day before any window sees them.
+    """
+    keys = ["site_id", "warehouse_id", "product_id"]
+    dated = ledger.where(_counted() & F.col("moved_at").isNotNull())
+    last_day = dated.select(F.max(F.to_date("moved_at"))).scalar()
+    daily = dated.groupBy(*keys, F.to_date("moved_at").alias("day")).agg(_decimal_balance().alias("moved"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    closing = daily.withColumn("balance", F.sum("moved").over(by_day)).withColumn(
+        "until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
+    )
+    # Days with stock separate the periods, so their running count names each one.
+    return (
+        closing.withColumn("period", F.count_if(F.col("balance") > 0).over(by_day))
+        .where(F.col("balance") <= 0)
+        .groupBy(*keys, "period")
+        .agg(
+            F.min("day").alias("first_date"),
+            F.max("until").alias("last_date"),
+            F.min("balance").cast("double").alias("lowest_balance"),
+        )
+        .select(
+            *keys,
+            "first_date",
+            "last_date",
+            (F.datediff("last_date", "first_date") + 1).cast("long").alias("days"),
+            "lowest_balance",
+            (F.col("last_date") == last_day).alias("ongoing"),
+        )
+    )

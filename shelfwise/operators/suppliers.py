@@ -19,12 +19,15 @@ a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import asc_key, desc_date_key, first_by
 
 DEFAULT_RECENT_DAYS = 30
+TREND_PURCHASES = 7
+#: A smaller change of cost per purchase counts as none.
+LEAST_SLOPE = 1e-6
 
 CHOICE_COLUMNS = ["product_id", "best_supplier", "best_cost", "purchase_date"]
 
@@ -165,3 +168,30 @@ def best_supplier(purchases: DataFrame, recent_days: int = DEFAULT_RECENT_DAYS)
     latest, anchor = supplier_latest_prices(purchases)
     choice = choose_suppliers(latest, recent_days, anchor)
     return choice.select("product_id", "best_supplier", "best_cost")
+
+
+def supplier_price_trend(purchases: DataFrame, window: int = TREND_PURCHASES) -> DataFrame:
+    """How the unit cost of every product and supplier moves from purchase to purchase.
+
+    Each purchase date counts once, with its lowest cost, and the latest
+    ``window`` dates give the least-squares slope; with one date it is NULL.
+    Rows are reduced to dates before the window ranks them.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, got {window}")
+    pair = ["product_id", "supplier_name"]
+    priced = purchase_unit_costs(purchases).where(F.col("unit_cost").isNotNull())
+    dates = priced.groupBy(*pair, "purchase_date").agg(F.min("unit_cost").alias("cost"))
+    newest_first = Window.partitionBy(*pair).orderBy(F.col("purchase_date").desc())
+    latest = dates.withColumn("back", F.row_number().over(newest_first)).where(F.col("back") <= window)
+    slope = F.regr_slope("cost", -F.col("back"))
+    return (
+        latest.groupBy(*pair)
+        .agg(
+            F.count("*").alias("purchases"),
+            F.max("purchase_date").alias("last_date"),
+            F.max_by("cost", "purchase_date").alias("last_cost"),
+            F.when(F.count("*") > 1, F.when(F.abs(slope) < LEAST_SLOPE, F.lit(0.0)).otherwise(slope)).alias("slope"),
+        )
+        .withColumn("rising", F.col("slope") > 0)
+    )

@@ -115,3 +115,38 @@ def report_column_widths(report: DataFrame, columns: Sequence[str] = tuple(REPOR
         .cast("bigint")
         .alias("width"),
     )
+
+
+def _supplier_key(name: F.Column) -> F.Column:
+    """A folder name for a supplier, whatever characters its own name holds."""
+    return F.sha2(name, 256)
+
+
+def export_orders(report: DataFrame, folder: str, run_stamp: str) -> bool:
+    """Write the report with each supplier's lines in a folder of their own.
+
+    Like :func:`export_report`, it replaces only its own run stamp and writes
+    nothing for an empty report.
+    """
+    keyed = report.withColumn("supplier_key", _supplier_key(F.col("best_supplier")))
+    return export_report(keyed.hint("rebalance", "supplier_key"), folder, run_stamp, partition_by=["supplier_key"])
+
+
+def read_orders(
+    spark: SparkSession, folder: str, run_stamp: str, schema: T.StructType, supplier: str | None = None
+) -> DataFrame:
+    """The order lines of a run, or of one supplier, whose folder alone is then read."""
+    key = T.StructField("supplier_key", T.StringType())
+    lines = read_exported(spark, folder, run_stamp, schema, partition_schema=[key])
+    if supplier is not None:
+        lines = lines.where(F.col("supplier_key") == _supplier_key(F.lit(supplier)))
+    return lines.drop("run_stamp", "supplier_key")
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """One row per supplier: its order lines, those without a price, and the cost of the others."""
+    return lines.groupBy("best_supplier").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("est_total_cost").isNull()).alias("unpriced_lines"),
+        F.sum("est_total_cost").alias("total_cost"),
+    )

@@ -112,7 +112,8 @@ def reference_queries() -> dict[str, str]:
         "latest_supplier_price", "recent_best_supplier", "stale_products", "fallback_supplier",
         "best_supplier", "usable_packs", "pack_ladder", "units_needed", "fit_packs",
         "order_cost", "dropped_small_orders", "replenishment_plan", "report_column_widths",
-        "stock_cover_days",
+        "stock_cover_days", "supplier_price_trend", "supplier_orders",
+        "stockout_periods",
     ) if k in templates()}
     for method in METHODS:
         plan[f"forecast_{method}"] = compose("demand_forecast", {**PLAN_PARAMS, "method": method})
