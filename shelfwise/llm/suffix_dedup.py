@@ -7,15 +7,22 @@ The corpus is cut so that equal strings meet: each window of ``length`` bytes
 belongs to the anchor at its smallest hashed k-gram, which depends on nothing
 but the window's bytes.  Anchors whose hash occurs once cannot have repeats
 and are dropped with the help of a sketch.  The stretches of text around the
-others are grouped by anchor and sorted by a two-stage suffix array: only
-suffixes smaller than their successors are sorted directly, the rest follow
-by scanning the buckets of first bytes.  Neighbours in that order with a
-common prefix of ``length`` bytes are repeats.
+others are segments.  Equal segments are counted by a digest of their bytes
+and are repeats as a whole, however many there are.  One of each is compared
+with the others of its anchor by a two-stage suffix array: only suffixes
+smaller than their successors are sorted directly, the rest follow by scanning
+the buckets of first bytes.  Neighbours in that order with a common prefix of
+``length`` bytes are repeats.  An anchor with too much different text for one
+sort is compared by window hashes instead, spread over all tasks: a second
+sketch drops its unique windows, the others are cut into pieces at windows
+chosen by their hash, and equal pieces are again counted as a whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +30,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeat_sketch import RepeatSketch, sketch_repeats
+from shelfwise.workspace import new_folder
 
 LENGTH = 400
 SKETCH_BITS = 24
 #: Long texts are anchored in parts of this many bytes; positions within one take POSITION_BITS.
 POSITION_BITS = 22
-#: Text sorted at once; an anchor with more is compared by window hashes.
+#: Text sorted at once; an anchor with more different text is compared by window hashes.
 BYTES_PER_SORT = 400_000
 BASE = 0x9E3779B97F4A7C15
 #: No UTF-8 text has this byte, so no match crosses it.
 SEPARATOR = b"\xff"
-SEGMENTS = "anchor long, doc_id long, start long, windows int, segment binary"
+#: A task sends a segment's text again after this many others.
+SEGMENTS_REMEMBERED = 200_000
+SEGMENTS_AT_ONCE = 1000
+SEGMENTS = "anchor long, digest binary, doc_id long, start long, windows int, segment binary"
+#: Pieces of segments have about this many windows.
+PIECE_WINDOWS = 64
 RUNS = "doc_id long, start long, stop long"
 
 _powers = np.ones((2, 1), dtype=np.uint64)
@@ -141,13 +154,6 @@ def _repeated_by_sorting(segments: list[bytes], windows: np.ndarray, length: int
     return repeated
 
 
-def _repeated_by_hash(segments: list[bytes], windows: np.ndarray, length: int) -> np.ndarray:
-    """The same for one anchor with very many segments, in time linear in their text."""
-    hashes = np.concatenate([_rolling(np.frombuffer(s, np.uint8), length) for s in segments])
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return counts[which] > 1
-
-
 def _runs(doc_ids: list[int], starts: list[int], windows: np.ndarray, repeated: np.ndarray, length: int) -> pa.RecordBatch:
     """Covered byte ranges of each segment's repeated windows."""
     ends = np.cumsum(windows)
@@ -162,30 +168,123 @@ def _runs(doc_ids: list[int], starts: list[int], windows: np.ndarray, repeated:
 
 
 def _segments(texts: DataFrame, sketch: RepeatSketch, length: int) -> DataFrame:
-    """The text around every anchor whose hash may be repeated.
-
-    If one text has the same segment again, its later ones need no text: they
-    are repeats for certain, and so is the first, which is sent twice.
-    """
+    """The segment around every anchor whose hash may be repeated; equal ones of a task come with their text once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[bytes] = set()
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                text, rows, seen = value.as_py() or b"", [], {}
+                text, rows = value.as_py() or b"", []
                 anchors, starts, windows = anchored_windows(text, length)
                 chosen = np.flatnonzero(sketch.repeated(anchors)) if len(anchors) else []
                 for k in chosen:
                     segment = text[starts[k] : starts[k] + windows[k] + length - 1]
-                    times = seen[segment] = seen.get(segment, 0) + 1
-                    rows.append((anchors[k].astype(np.int64), doc_id, starts[k], windows[k], segment if times < 3 else None))
+                    digest = hashlib.blake2b(segment, digest_size=16).digest()
+                    new = digest not in sent
+                    if new:
+                        if len(sent) >= SEGMENTS_REMEMBERED:
+                            sent.clear()
+                        sent.add(digest)
+                    rows.append((anchors[k].astype(np.int64), digest, doc_id, starts[k], windows[k], segment if new else None))
                 if rows:
-                    types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                    types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
                     arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                    yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc_id", "start", "windows", "segment"])
+                    yield pa.RecordBatch.from_arrays(arrays, ["anchor", "digest", "doc_id", "start", "windows", "segment"])
 
     return texts.mapInArrow(cut, SEGMENTS)
 
 
+def distinct_segments(segments: DataFrame) -> DataFrame:
+    """One row per different segment: its text, the number of copies and the place of the first."""
+    distinct = segments.groupBy("anchor", "digest").agg(
+        F.count("*").alias("copies"),
+        F.min(F.struct("doc_id", "start", "windows")).alias("place"),
+        F.first("segment", ignorenulls=True).alias("segment"),
+    )
+    return distinct.select("anchor", "digest", "copies", "place.*", "segment")
+
+
+def _copied(segments: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """Ranges of the segments that have copies.  Both sides are stored, so that the join can split a common one."""
+    copied = segments.select("digest", "doc_id", "start", "windows").join(distinct.where("copies > 1").select("digest"), "digest")
+    return copied.select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
+
+
+def _repeated_by_anchor(distinct: DataFrame, length: int) -> DataFrame:
+    """Ranges that a segment shares with a different one of the same anchor, by sorting."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple] = []
+        group: list[tuple] = []
+        size = 0
+
+        def solve() -> pa.RecordBatch:
+            windows = np.array([r[2] for r in waiting], dtype=np.int64)
+            repeated = _repeated_by_sorting([r[3] for r in waiting], windows, length)
+            return _runs([r[0] for r in waiting], [r[1] for r in waiting], windows, repeated, length)
+
+        anchor = None
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != anchor:
+                    if len(group) > 1:
+                        waiting += group
+                        size += sum(len(r[3]) for r in group)
+                    if size > BYTES_PER_SORT:
+                        yield solve()
+                        waiting, size = [], 0
+                    anchor, group = key, []
+                group.append(row)
+        if len(group) > 1:
+            waiting += group
+        if waiting:
+            yield solve()
+
+    rows = distinct.select("anchor", "doc_id", "start", "windows", "segment")
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(find, RUNS)
+
+
+def _pieces(distinct: DataFrame, length: int, sketch_bits: int) -> DataFrame:
+    """Runs of possibly repeated windows in the segments, shaped like segments but with window hashes for text."""
+
+    def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for first in range(0, batch.num_rows, SEGMENTS_AT_ONCE):
+            texts = batch.column(0).slice(first, SEGMENTS_AT_ONCE).to_pylist()
+            yield np.concatenate([_rolling(np.frombuffer(t, np.uint8), length) for t in texts])
+
+    sketch = sketch_repeats(distinct.select("segment"), hashes_of, sketch_bits)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for anchor, doc_id, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = _rolling(np.frombuffer(text, np.uint8), length)
+                at = np.flatnonzero(sketch.repeated(hashes))
+                opens = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (hashes[at] % np.uint64(PIECE_WINDOWS) == 0))
+                for first, windows in zip(at[opens].tolist(), np.diff(opens, append=len(at)).tolist()):
+                    piece = hashes[first : first + windows].tobytes()
+                    rows.append((anchor, hashlib.blake2b(piece, digest_size=16).digest(), doc_id, start + first, windows, piece))
+            if rows:
+                types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "digest", "doc_id", "start", "windows", "segment"])
+
+    return distinct.select("anchor", "doc_id", "start", "segment").mapInArrow(cut, SEGMENTS)
+
+
+def _windows(distinct: DataFrame) -> DataFrame:
+    """The hash and place of every window of the pieces."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = np.frombuffer(piece, np.int64)
+                columns = [hashes, np.full(len(hashes), doc_id), start + np.arange(len(hashes))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "doc_id", "start"])
+
+    return distinct.select("doc_id", "start", "segment").mapInArrow(split, "hash long, doc_id long, start long")
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """doc_id, start and stop of byte ranges covered by repeated strings; ranges may overlap."""
 
@@ -200,48 +299,27 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, sketch_bits: int = SK
         if held:
             yield np.concatenate(held)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-        group: dict[bytes, list[tuple]] = {}
-        anchor, size = None, 0
-
-        def solve(rows: list[tuple], compare) -> pa.RecordBatch:
-            windows = np.array([r[3] for r in rows], dtype=np.int64)
-            repeated = compare([r[4] for r in rows], windows, length)
-            return _runs([r[1] for r in rows], [r[2] for r in rows], windows, repeated, length)
-
-        def close() -> Iterator[pa.RecordBatch]:
-            """Equal segments are repeats as a whole; one of each is compared with the others."""
-            nonlocal waiting, size
-            copies = [row for rows in group.values() if len(rows) > 1 for row in rows]
-            if copies:
-                yield solve(copies, lambda _, windows, __: np.ones(windows.sum(), dtype=bool))
-            of_group = sum(map(len, group))
-            if of_group > BYTES_PER_SORT:
-                yield solve([rows[0] for rows in group.values()], _repeated_by_hash)
-            elif len(group) > 1:
-                waiting += [rows[0] for rows in group.values()]
-                size += of_group
-            if size > BYTES_PER_SORT:
-                yield solve(waiting, _repeated_by_sorting)
-                waiting, size = [], 0
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "strings")
 
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[4] is None:
-                    yield _runs([row[1]], [row[2]], np.array([row[3]]), np.ones(row[3], dtype=bool), length)
-                    continue
-                if row[0] != anchor:
-                    yield from close()
-                    anchor, group = row[0], {}
-                group.setdefault(row[4], []).append(row)
-        yield from close()
-        if waiting:
-            yield solve(waiting, _repeated_by_sorting)
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     sketch = sketch_repeats(docs.select("text"), hashes_of, sketch_bits)
-    segments = _segments(docs.select("doc_id", "text"), sketch, length)
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(find, RUNS)
+    segments = stored(_segments(docs.select("doc_id", "text"), sketch, length), "segments")
+    distinct = stored(distinct_segments(segments), "distinct")
+    text_size = F.sum(F.col("windows") + (length - 1))
+    crowded = distinct.groupBy("anchor").agg(text_size.alias("size"), F.count("*").alias("segments"))
+    crowded = stored(crowded.where((F.col("size") > BYTES_PER_SORT) & (F.col("segments") > 1)).select("anchor"), "crowded")
+
+    by_anchor = _repeated_by_anchor(distinct.join(crowded, "anchor", "left_anti"), length)
+    pieces = stored(_pieces(distinct.join(crowded, "anchor", "left_semi"), length, sketch_bits), "pieces")
+    distinct_pieces = stored(distinct_segments(pieces), "distinct-pieces")
+    windows = _windows(distinct_pieces)
+    common = stored(windows.groupBy("hash").count().where("count > 1").select("hash"), "windows")
+    by_window = windows.join(common, "hash").select("doc_id", "start", (F.col("start") + length).alias("stop"))
+    found = [_copied(segments, distinct, length), by_anchor, _copied(pieces, distinct_pieces, length), by_window]
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, sketch_bits: int = SKETCH_BITS) -> DataFrame:
