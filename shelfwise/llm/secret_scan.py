@@ -4,7 +4,7 @@ Three patterns find assigned credentials, access keys and long hex strings.
 A fourth test finds secrets of no known format: a byte-pair vocabulary writes
 ordinary words in few tokens, but a random string in nearly one token for
 every one or two characters.  Long strings with few characters per token are
-therefore reported, unless they are digests or identifiers.
+therefore reported, unless they are digests or identifiers made of ordinary words.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ DIGEST = re.compile(
 )
 #: Numbers, and words in one case, capitalised or joined in camel case, with separators between them.
 IDENTIFIER = re.compile(r"(?:[+/_=-]*(?:[0-9]+|[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*)(?![A-Za-z0-9]))+[+/_=-]*")
+#: The words of an identifier that are long enough to tell ordinary from random ones.
+WORD = re.compile(r"[A-Z]{3,}|[A-Z]?[a-z]{2,}(?<=[A-Za-z]{3})")
 MAX_CHARS_PER_TOKEN = 2.0
 
 #: How the vocabulary's texts are cut before they are merged into tokens.
@@ -58,6 +60,14 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_identifier(text: str, vocabulary: tiktoken.Encoding, max_chars_per_token: float) -> bool:
+    """Whether a text has the form of an identifier and its words are ordinary ones, or it has none."""
+    if not IDENTIFIER.fullmatch(text):
+        return False
+    words = WORD.findall(text)
+    return sum(map(len, words)) >= max_chars_per_token * sum(len(vocabulary.encode_ordinary(w)) for w in words)
+
+
 def find_secrets(text: str, vocabulary: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) in code points, by start and then kind."""
     spans = []
@@ -67,7 +77,7 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding, max_chars_per_token:
         spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in LONG_STRING.finditer(text):
-        if DIGEST.fullmatch(m[0]) or IDENTIFIER.fullmatch(m[0]):
+        if DIGEST.fullmatch(m[0]) or _is_identifier(m[0], vocabulary, max_chars_per_token):
             continue
         if len(m[0]) < max_chars_per_token * len(vocabulary.encode_ordinary(m[0])):
             spans.append(("random", *m.span()))
