@@ -14,7 +14,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language_id, mixing, nearest, pieces, quality, secret_scan, simhash, suffix_dedup, window_dedup
+from shelfwise.llm import (
+    language_id,
+    mixing,
+    nearest,
+    packing,
+    pieces,
+    quality,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    whitening,
+    window_dedup,
+)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +41,10 @@ def token_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def byte_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     return simhash.simhash_groups(documents(spark, base_dir))
@@ -107,3 +123,15 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes removed from each document because the corpus has them twice, and a digest of the rest."""
     kept = suffix_dedup.drop_repeated_strings(documents(spark, base_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.encode_pieces(documents(spark, base_dir), byte_tokenizer())
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector, and how well the whitening fits."""
+    found = whitening.whitened_components(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
