@@ -64,9 +64,10 @@ def test_small_pieces_leave_hardly_a_gap():
     sizes, n = np.unique(np.minimum(random.geometric(0.004, 20_000), 2048), return_counts=True)
     rows = packing.plan_sequences(dict(zip(sizes.tolist(), n.tolist())))
     assert len(rows) < 11 * 3 * 2048
-    ends = [min(since for of, since, *_ in [*rows, (length, n[sizes == length][0])] if of == length and since > at)
-            for length, at, *_ in rows]
-    sequences = max(first + (end - at) // each for (_, at, first, each, _), end in zip(rows, ends))
+    length, since, first, each, _ = rows.T
+    last = np.append(length[1:] != length[:-1], True)
+    end = np.where(last, n[np.searchsorted(sizes, length)], np.append(since[1:], 0))
+    sequences = (first + (end - since) // each).max()
     assert (sizes @ n) / 2048 <= sequences <= 1.001 * (sizes @ n) / 2048 + 2
 
 
