@@ -3,13 +3,16 @@
 A window is a run of consecutive words of one document.  Every word covered
 by a window that also starts in a document with a smaller doc_id is removed.
 
-A count-min sketch over all windows comes first.  It overestimates counts, so
-windows it holds to be unique are unique.  The others lie in stretches, which
-are cut at windows chosen by their hash, so that copies of a passage fall into
-equal segments wherever they stand.  A segment that an earlier document has is
-a repeat as a whole.  Only the first copy of each segment is grouped exactly,
-window by window; no repeat is lost, and a passage that a million documents
-share is grouped once.
+Count-min sketches over all windows come first.  They overestimate counts, so
+windows they hold to be unique are unique.  The second sketch counts only what
+the first one lets pass, which leaves few unique windows among the repeated.
+These lie in stretches, which are cut at windows chosen by their hash, so that
+copies of a passage fall into equal segments wherever they stand.  A segment
+that an earlier document has is a repeat as a whole.  Only the first copy of
+each segment is grouped exactly, and of its windows only those that another
+segment may have as well; no repeat is lost, and a passage that a million
+documents share is grouped once.  Segments and windows are told apart by 128
+bits of hash.
 """
 
 from __future__ import annotations
@@ -26,16 +29,18 @@ from shelfwise.workspace import new_folder
 
 WINDOW_WORDS = 13
 SKETCH_BITS = 28
-#: Hashes are sketched in blocks of about this many.
-HASHES_AT_ONCE = 2_000_000
+#: Texts are hashed about this many bytes at a time, which bounds memory.
+BYTES_AT_ONCE = 2_000_000
 #: Segments have about this many windows.
 SEGMENT_WINDOWS = 16
 #: Odd constants that mix word hashes into a window hash.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(0xD6E8FEB86659FD93)
+SEGMENTS = "segment long, check long, doc_id long, start int, windows int, hashes array<long>, checks array<long>"
+WINDOWS = "segment long, check long, first long, at int, hash long, hash_check long"
 
 
-def _word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _word_codes(texts: list[bytes], salt: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word of all texts, and the number of words per text.
 
     Words are hashed eight bytes at a time over the joined texts, without a
@@ -49,7 +54,7 @@ def _word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     padded = np.frombuffer(joined + b"\0" * 8, np.uint8)
     eights = np.lib.stride_tricks.as_strided(padded[: len(padded) - 7].view(), (len(padded) - 7, 8), (1, 1))
     length = ends - starts
-    codes = length.astype(np.uint64) * FOLD
+    codes = (length.astype(np.uint64) ^ np.uint64(salt)) * FOLD
     at, left, words = starts.copy(), length.copy(), np.arange(len(starts))
     keep = (np.uint64(1) << (np.arange(8, dtype=np.uint64) * np.uint64(8))) - np.uint64(1)
     while len(words):
@@ -64,9 +69,9 @@ def _word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, counts
 
 
-def window_hashes(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(texts: list[bytes], n: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all ``n``-word windows of the texts in order, and the number per text."""
-    codes, counts = _word_codes(texts)
+    codes, counts = _word_codes(texts, salt)
     total = max(0, len(codes) - n + 1)
     hashes = np.zeros(total, dtype=np.uint64)
     for k in range(n):
@@ -79,13 +84,13 @@ def window_hashes(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
-    """doc_ids and texts of a batch, a few megabytes at a time."""
+    """doc_ids and texts of a batch, part by part."""
     ids, texts, size = [], [], 0
     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
         ids.append(doc_id)
         texts.append(text.as_py() or b"")
         size += len(texts[-1])
-        if size > 6 * HASHES_AT_ONCE:
+        if size > BYTES_AT_ONCE:
             yield ids, texts
             ids, texts, size = [], [], 0
     if ids:
@@ -102,33 +107,66 @@ def _segment_edges(hashes: np.ndarray, windows: np.ndarray, repeated: np.ndarray
     return at[first], np.diff(first, append=len(at))
 
 
-def _segments(texts: DataFrame, sketch: RepeatSketch, n: int, with_hashes: bool = False) -> DataFrame:
-    """Segments of possibly repeated windows: a hash of the content, place and size, and the window hashes if asked."""
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _remixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes that fall together in a sketch independently of the given ones."""
+    return (hashes ^ (hashes >> np.uint64(31))) * FOLD
+
+
+def _sketch(texts: DataFrame, n: int, bits: int) -> RepeatSketch:
+    """A sketch of the remixed hashes of all windows that a first sketch over all windows holds to be repeated."""
+
+    def all_windows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, part in _slices(batch):
+            yield window_hashes(part, n)[0]
+
+    first = sketch_repeats(texts, all_windows, bits)
+
+    def repeated(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for hashes in all_windows(batch):
+            yield _remixed(hashes[first.repeated(hashes)])
+
+    second = sketch_repeats(texts, repeated, bits)
+    first.cells.unpersist()
+    return second
+
+
+def _segments(texts: DataFrame, sketch: RepeatSketch, n: int) -> DataFrame:
+    """Segments of possibly repeated windows: two hashes of the content, place and size, and the hashes of all windows.
+
+    A segment that the same task has had before comes without its windows.
+    """
+
+    def content(hashes: np.ndarray, within: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        mixed = (hashes ^ (within.astype(np.uint64) * FOLD)) * MIX
+        return np.add.reduceat((mixed ^ (mixed >> np.uint64(32))) * FOLD, firsts).view(np.int64)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[tuple[int, int]] = set()
         for batch in batches:
             for ids, part in _slices(batch):
                 hashes, windows = window_hashes(part, n)
-                firsts, sizes = _segment_edges(hashes, windows, sketch.repeated(hashes))
+                firsts, sizes = _segment_edges(hashes, windows, sketch.repeated(_remixed(hashes)))
                 if not len(firsts):
                     continue
                 ends = np.cumsum(sizes)
                 within = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
-                inside = hashes[np.repeat(firsts, sizes) + within]
-                mixed = (inside ^ (within.astype(np.uint64) * FOLD)) * MIX
-                content = np.add.reduceat((mixed ^ (mixed >> np.uint64(32))) * FOLD, ends - sizes)
+                inside = np.repeat(firsts, sizes) + within
+                both = [hashes[inside], window_hashes(part, n, salt=1)[0][inside]]
+                keys = [content(h, within, ends - sizes) for h in both]
                 of = np.searchsorted(np.cumsum(windows), firsts, side="right")
                 starts = firsts - (np.cumsum(windows) - windows)[of]
-                columns = [content.view(np.int64), np.array(ids, dtype=np.int64)[of], starts.astype(np.int32), sizes.astype(np.int32)]
-                arrays, names = [pa.array(c) for c in columns], ["segment", "doc_id", "start", "windows"]
-                if with_hashes:
-                    offsets = np.concatenate(([0], ends)).astype(np.int32)
-                    arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(inside.view(np.int64))))
-                    names.append("hashes")
-                yield pa.RecordBatch.from_arrays(arrays, names)
+                columns = [*keys, np.array(ids, dtype=np.int64)[of], starts.astype(np.int32), sizes.astype(np.int32)]
+                new = np.array([not (key in known or known.add(key)) for key in zip(*(k.tolist() for k in keys))])
+                offsets = pa.array(np.concatenate(([0], np.cumsum(np.where(new, sizes, 0)))).astype(np.int32))
+                kept = np.repeat(new, sizes)
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(h[kept].view(np.int64)), mask=pa.array(~new)) for h in both]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], _names(SEGMENTS))
 
-    schema = "segment long, doc_id long, start int, windows int"
-    return texts.mapInArrow(find, schema + ", hashes array<long>" * with_hashes)
+    return texts.mapInArrow(find, SEGMENTS)
 
 
 def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -138,31 +176,42 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
     in it of the repeated windows, or null if all are.  Only documents with a
     repeat are listed.  doc_id is taken to be unique.
     """
-
-    def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, part in _slices(batch):
-            hashes, _ = window_hashes(part, n)
-            for at in range(0, len(hashes), HASHES_AT_ONCE):
-                yield hashes[at : at + HASHES_AT_ONCE]
-
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-    sketch = sketch_repeats(texts, hashes_of, sketch_bits)
-    # Stored, so that the join below can split a segment that very many documents share.
+    # Stored, so that texts are cut once and joins can split what very many documents share.
     folder = new_folder(spark, "passages")
-    firsts = _segments(texts, sketch, n, with_hashes=True).groupBy("segment")
-    firsts.agg(F.min("doc_id").alias("first"), F.first("hashes").alias("hashes")).write.parquet(folder)
-    firsts = spark.read.parquet(folder)
-
-    segments = _segments(texts, sketch, n)
-    whole = segments.join(firsts.select("segment", "first"), "segment").where("doc_id > first")
-    single = firsts.select("segment", "first", F.posexplode("hashes").alias("at", "hash"))
-    # Stored as well, so that the join can split a window that very many segments share.
-    lowest = single.groupBy("hash").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
-    lowest.where("lowest < highest").select("hash", "lowest").write.parquet(f"{folder}-windows")
-    single = single.join(spark.read.parquet(f"{folder}-windows"), "hash").where("first > lowest")
-    partly = single.groupBy("segment", F.col("first").alias("doc_id")).agg(F.collect_list("at").alias("offsets"))
+    _segments(texts, _sketch(texts, n, sketch_bits), n).write.parquet(f"{folder}/segments")
+    segments = spark.read.parquet(f"{folder}/segments")
+    content = ["segment", "check"]
+    hashes = [F.first(c, ignorenulls=True).alias(c) for c in ("hashes", "checks")]
+    segments.groupBy(*content).agg(F.min("doc_id").alias("first"), *hashes).write.parquet(f"{folder}/distinct")
+    firsts = spark.read.parquet(f"{folder}/distinct")
+
+    def window_lists(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch.column(0).flatten().to_numpy().view(np.uint64)
+
+    shared = sketch_repeats(firsts.select("hashes"), window_lists, sketch_bits)
+
+    def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, checks = (batch.column(c).flatten() for c in ("hashes", "checks"))
+            found = np.flatnonzero(shared.repeated(hashes.to_numpy().view(np.uint64)))
+            ends = np.cumsum(batch.column("hashes").value_lengths().to_numpy())
+            of = np.searchsorted(ends, found, side="right")
+            at = found - np.concatenate(([0], ends))[of]
+            rows = [batch.column(c).take(pa.array(of)) for c in ("segment", "check", "first")]
+            rows += [pa.array(at.astype(np.int32)), hashes.take(pa.array(found)), checks.take(pa.array(found))]
+            yield pa.RecordBatch.from_arrays(rows, _names(WINDOWS))
+
+    firsts.mapInArrow(shared_windows, WINDOWS).write.parquet(f"{folder}/windows")
+    single = spark.read.parquet(f"{folder}/windows")
+    lowest = single.groupBy("hash", "hash_check").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
+    single = single.join(lowest.where("lowest < highest"), ["hash", "hash_check"]).where("first > lowest")
+    partly = single.groupBy(*content, F.col("first").alias("doc_id")).agg(F.collect_list("at").alias("offsets"))
+
+    places = segments.select(*content, "doc_id", "start", "windows")
+    whole = places.join(firsts.select(*content, "first"), content).where("doc_id > first")
     repeats = whole.select("doc_id", "start", "windows", F.lit(None).cast("array<int>").alias("offsets")).unionByName(
-        segments.join(partly, ["segment", "doc_id"]).select("doc_id", "start", "windows", "offsets")
+        places.join(partly, [*content, "doc_id"]).select("doc_id", "start", "windows", "offsets")
     )
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "offsets")).alias("repeats"))
 
@@ -189,8 +238,9 @@ def _without(text: bytes, repeats: list[dict], n: int) -> tuple[int, int, bytes]
 def drop_repeated_passages(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """doc_id, n_words, n_removed and the text of the kept words joined by one space.
 
-    One row per document.  A null text has no words.  Texts shorter than a
-    window are kept whole, apart from their white space.
+    One row per document; an empty table gives none.  A null text has no
+    words.  Texts shorter than a window are kept whole, apart from their white
+    space.
     """
     marked = docs.select("doc_id", "text").join(repeated_windows(docs, n, sketch_bits), "doc_id", "left")
 
