@@ -97,6 +97,15 @@ class RepeatSketch:
             found &= (self.cells.value[row][cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
         return found
 
+    def discard(self) -> None:
+        """Free the memory and disk of the driver and all workers, once what needs the sketch is stored."""
+        self.cells.destroy()
+
+
+def fitting_bits(hashes: int, most: int) -> int:
+    """Bits for about four cells per hash, but at most ``most``."""
+    return max(10, min(most, (4 * hashes).bit_length()))
+
 
 def sketch_repeats(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> RepeatSketch:
     """Sketch the unsigned 64-bit hashes that ``hashes_of`` yields for each batch of ``rows``."""

@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.repeat_sketch import RepeatSketch, sketch_repeats
+from shelfwise.llm.repeat_sketch import RepeatSketch, fitting_bits, sketch_repeats
 from shelfwise.workspace import new_folder
 
 WINDOW_WORDS = 13
+#: Sketches grow with the text up to this size.  Far beyond 2 GB of text they fill up and let more and more pass.
 SKETCH_BITS = 28
 #: Texts are hashed about this many bytes at a time, which bounds memory.
 BYTES_AT_ONCE = 2_000_000
+BYTES_PER_WORD = 6
 #: Segments have about this many windows.
 SEGMENT_WINDOWS = 16
 #: Odd constants that mix word hashes into a window hash.
@@ -130,7 +132,7 @@ def _sketch(texts: DataFrame, n: int, bits: int) -> RepeatSketch:
             yield _remixed(hashes[first.repeated(hashes)])
 
     second = sketch_repeats(texts, repeated, bits)
-    first.cells.unpersist()
+    first.discard()
     return second
 
 
@@ -179,7 +181,10 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     # Stored, so that texts are cut once and joins can split what very many documents share.
     folder = new_folder(spark, "passages")
-    _segments(texts, _sketch(texts, n, sketch_bits), n).write.parquet(f"{folder}/segments")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    sketch = _sketch(texts, n, fitting_bits(size // BYTES_PER_WORD, sketch_bits))
+    _segments(texts, sketch, n).write.parquet(f"{folder}/segments")
+    sketch.discard()
     segments = spark.read.parquet(f"{folder}/segments")
     content = ["segment", "check"]
     hashes = [F.first(c, ignorenulls=True).alias(c) for c in ("hashes", "checks")]
@@ -189,7 +194,8 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
     def window_lists(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column(0).flatten().to_numpy().view(np.uint64)
 
-    shared = sketch_repeats(firsts.select("hashes"), window_lists, sketch_bits)
+    windows = firsts.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
+    shared = sketch_repeats(firsts.select("hashes"), window_lists, fitting_bits(windows, sketch_bits))
 
     def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,6 +209,7 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
             yield pa.RecordBatch.from_arrays(rows, _names(WINDOWS))
 
     firsts.mapInArrow(shared_windows, WINDOWS).write.parquet(f"{folder}/windows")
+    shared.discard()
     single = spark.read.parquet(f"{folder}/windows")
     lowest = single.groupBy("hash", "hash_check").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
     single = single.join(lowest.where("lowest < highest"), ["hash", "hash_check"]).where("first > lowest")
