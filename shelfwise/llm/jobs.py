@@ -41,10 +41,6 @@ def token_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def byte_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     return simhash.simhash_groups(documents(spark, base_dir))
@@ -127,7 +123,7 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.encode_pieces(documents(spark, base_dir), byte_tokenizer())
+    pieces = packing.encode_pieces(documents(spark, base_dir), token_ranks())
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 

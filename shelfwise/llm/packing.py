@@ -17,36 +17,29 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from shelfwise.llm.secret_scan import load_vocabulary
 from shelfwise.workspace import new_folder
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: A table of distinct words covers about this much text, which bounds memory.
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 8_000_000
 #: Pieces of one length are numbered in groups of about this many.
 PIECES_PER_GROUP = 200_000
-#: The tokenizer never joins a visible character to a space behind it, so texts may be cut there.
+#: The vocabulary never joins a visible character to a space behind it, so texts may be cut there.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 WIDE_SPACE = r"[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}] "
 
 
-@lru_cache(maxsize=4)
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of this file, read once per worker; names of special tokens in a text are plain text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of each text, all but the first without the space before them, and the texts' order in that list."""
     wide = pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)
@@ -56,7 +49,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([words, rest]), np.argsort(wide, kind="stable")
 
 
-def document_ids(texts: pa.Array, tokenizer: Tokenizer, end: int = END_OF_DOCUMENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def document_ids(texts: pa.Array, vocabulary: Encoding, end: int = END_OF_DOCUMENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all texts joined, each with the end id behind it, their number per text, and the texts' order."""
     words, order = _split_words(pc.fill_null(texts, ""))
     sizes = pc.list_value_length(words).to_numpy()
@@ -66,32 +59,34 @@ def document_ids(texts: pa.Array, tokenizer: Tokenizer, end: int = END_OF_DOCUME
     firsts = words.flatten().take(pa.array(lasts - sizes)).dictionary_encode()
     at[lasts - sizes] = len(coded.dictionary) + firsts.indices.to_numpy()
     distinct = [" " + word for word in coded.dictionary.to_pylist()] + firsts.dictionary.to_pylist()
-    found = [word.ids for word in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)] + [[end]]
+    found = [*map(vocabulary.encode_ordinary, distinct), [end]]
     at = np.insert(at, lasts, len(distinct))
     length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-    flat = np.concatenate([np.array(ids, dtype="<u4") for ids in found])
+    flat = np.fromiter(chain.from_iterable(found), dtype="<u4", count=int(length.sum()))
     ends = np.cumsum(length[at])
     source = np.repeat((np.cumsum(length) - length)[at] - ends + length[at], length[at]) + np.arange(ends[-1] if len(ends) else 0)
     of_text = np.diff(ends[lasts + np.arange(len(lasts))], prepend=0)
     return flat[source], of_text, order
 
 
-def encode_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def encode_pieces(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every text: doc_id, piece from 0, start, length and ids.
 
     ``ids`` are little-endian unsigned 32-bit numbers, the end id included.
     Of a text that is too long for one sequence, only the first piece may be
     shorter than a sequence.  A null text counts as empty and has the end id
-    alone.  The file must be readable on every executor.
+    alone.  ``ranks_path`` holds the byte-pair vocabulary as base64 tokens and
+    ranks, and must be readable on every executor.  Names of special tokens in
+    a text are plain text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        vocabulary = load_vocabulary(ranks_path)
         for batch in batches:
             bytes_before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
             for part in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(bytes_before // BYTES_AT_ONCE)) + 1):
                 if len(part):
-                    ids, length, order = document_ids(batch.column(1)[part[0] : part[-1] + 1], tokenizer)
+                    ids, length, order = document_ids(batch.column(1)[part[0] : part[-1] + 1], vocabulary)
                     yield pieces_of(batch.column(0)[part[0] : part[-1] + 1].take(pa.array(order)), ids, length)
 
     def pieces_of(doc_ids: pa.Array, ids: np.ndarray, length: np.ndarray) -> pa.RecordBatch:

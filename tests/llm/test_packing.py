@@ -4,17 +4,13 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from shelfwise.llm import packing
+from shelfwise.llm import jobs, packing
 
 SCHEMA = "doc_id long, text string, length int, sequence_id string"
 
 
-@pytest.fixture(scope="module")
-def path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 @pytest.fixture(scope="module")
 def texts():
     random = np.random.default_rng(6)
@@ -23,10 +19,11 @@ def texts():
     return dict(enumerate([*texts, "word " * 5000, "tokens, " * 1024, "end" + " x" * 2046, "end" + " x" * 2047]))
 
 
-def test_pieces_hold_the_ids_of_the_tokenizer(spark, path, texts):
+def test_pieces_hold_the_ids_of_the_tokenizer(spark, texts):
     docs = spark.createDataFrame([(k, t, 1, "x") for k, t in texts.items()], SCHEMA).repartition(3)
-    packed = packing.pack_pieces(packing.encode_pieces(docs, path, 512), 512).collect()
-    tokenizer = packing.load_tokenizer(path)
+    packed = packing.pack_pieces(packing.encode_pieces(docs, jobs.token_ranks(), 512), 512).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
     for k, text in texts.items():
         own = sorted((r for r in packed if r.doc_id == k), key=lambda r: r.piece)
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
@@ -35,7 +32,7 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, path, texts):
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist()
         assert all(r.length == 512 for r in own[1:]) and all(4 * r.length == len(r.ids) for r in own)
     _check_places(packed, 512)
-    sequences = packing.packed_sequences(packing.pack_pieces(packing.encode_pieces(docs, path, 512), 512)).collect()
+    sequences = packing.packed_sequences(packing.pack_pieces(packing.encode_pieces(docs, jobs.token_ranks(), 512), 512)).collect()
     assert sum(len(s.ids) for s in sequences) == sum(len(r.ids) for r in packed)
     assert all(len(s.ids) == 4 * sum(p.length for p in s.pieces) for s in sequences)
 
@@ -82,5 +79,5 @@ def test_few_sequences(spark, group, monkeypatch):
     assert _check_places(packed, 100) == _sequences_of_large([*sizes, sizes[0]], 100)
 
 
-def test_no_documents(spark, path):
-    assert packing.pack_pieces(packing.encode_pieces(spark.createDataFrame([], SCHEMA), path)).isEmpty()
+def test_no_documents(spark):
+    assert packing.pack_pieces(packing.encode_pieces(spark.createDataFrame([], SCHEMA), jobs.token_ranks())).isEmpty()
