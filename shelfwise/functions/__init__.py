@@ -5,6 +5,7 @@ from shelfwise.functions.ids import pad_id
 from shelfwise.functions.numbers import (
     NULL_TOKENS,
     decimal_comma_number,
+    finite_number,
     is_null_token,
     ledger_round,
     money_round,
@@ -19,6 +20,7 @@ __all__ = [
     "decimal_comma_number",
     "desc_date_key",
     "desc_key",
+    "finite_number",
     "first_by",
     "is_null_token",
     "ledger_round",

@@ -28,6 +28,15 @@ def decimal_comma_number(col: Column) -> Column:
     return F.when(~both & dotted.rlike(_NUMBER), F.trim(dotted).try_cast("double"))
 
 
+def finite_number(col: Column) -> Column:
+    """Read text with a decimal point as a DOUBLE; other text, infinities and NaN give NULL.
+
+    Sign, exponent and blanks around the number are allowed, a type suffix such as ``1.5d`` is not.
+    """
+    value = F.when(col.rlike(_NUMBER), F.trim(col).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def money_round(col: Column) -> Column:
     """Round a DOUBLE to cents: the value times 100 to the nearest integer,
     halves to even, divided by 100 (so 2.125 gives 2.12 and 1.015 gives 1.01)."""

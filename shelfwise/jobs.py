@@ -276,7 +276,7 @@ def order_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dropped_small_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = _inputs(spark, base_dir)
-    return plan.dropped_small_orders(_units(inputs), inputs.packaging)
+    return plan.dropped_small_orders(_units(inputs), inputs.packaging, inputs.stock)
 
 
 def _plan(inputs: runs.PlanningInputs) -> DataFrame:

@@ -10,10 +10,13 @@ can be planned in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shelfwise.functions import money_round
+from shelfwise.functions import finite_number, money_round
 from shelfwise.operators.extracts import SUPPLIER_NAME_WIDTH
 from shelfwise.operators.packs import DEFAULT_EXCLUDED_TEXT, LOOSE_LABEL, with_fitted_packs
 
@@ -48,21 +51,24 @@ def units_needed(
     stock: DataFrame,
     safety: DataFrame,
     coverage_days: int | str | Column = DEFAULT_COVERAGE_DAYS,
+    keys: Sequence[str] = ("product_id",),
 ) -> DataFrame:
     """Units each forecast product must buy to cover demand plus safety stock.
 
     ``expected_demand = forecast * coverage_days`` (a forecast that is
-    NULL or no number counts 0), ``need = ceil((expected_demand + safety) - stock)`` when positive,
+    NULL or no finite number counts 0), ``need = ceil((expected_demand + safety) - stock)`` when positive,
     else 0; missing stock or safety count 0.  ``coverage_days`` is a number
-    or the name of a forecast column.
+    or the name of a forecast column.  ``keys`` are the columns that stock and
+    safety share with the forecast.
     """
     extra = [c for c in forecast.columns if c not in ("product_id", "forecast")]
     cov = _coverage(coverage_days)
     joined = forecast.join(
-        stock.select("product_id", "current_stock"), "product_id", "left"
-    ).join(safety.select("product_id", "min_stock"), "product_id", "left")
-    forecast_value = F.coalesce(F.nanvl(F.col("forecast").try_cast("double"), F.lit(None)), F.lit(0.0))
-    expected = forecast_value * cov
+        stock.select(*keys, "current_stock"), list(keys), "left"
+    ).join(safety.select(*keys, "min_stock"), list(keys), "left")
+    is_text = isinstance(forecast.schema["forecast"].dataType, StringType)
+    value = finite_number(F.col("forecast")) if is_text else F.col("forecast").cast("double")
+    expected = F.when(F.abs(value) < float("inf"), value).otherwise(0.0) * cov
     safety_units = F.coalesce(F.col("min_stock"), F.lit(0.0))
     stock_units = F.coalesce(F.col("current_stock"), F.lit(0.0))
     short = (F.col("expected_demand") + F.col("safety")) - F.col("stock")
@@ -102,23 +108,23 @@ def order_cost(fits: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
-def _fitted_units(
-    units: DataFrame, packaging: DataFrame, excluded_text: str, loose_label: str
-) -> DataFrame:
-    return with_fitted_packs(units, packaging, excluded_text, loose_label)
-
-
 def dropped_small_orders(
     units: DataFrame,
     packaging: DataFrame,
+    catalog: DataFrame,
     min_units: float = DEFAULT_MIN_UNITS,
     excluded_text: str = DEFAULT_EXCLUDED_TEXT,
     loose_label: str = LOOSE_LABEL,
 ) -> DataFrame:
-    """Fitted orders that come to fewer than ``min_units`` units, needs of 0 included."""
-    fitted = _fitted_units(units, packaging, excluded_text, loose_label)
+    """Fitted orders that come to fewer than ``min_units`` units, needs of 0 included.
+
+    Like the report, it has a row for every catalog row of the product, so
+    that the two together account for all of them.
+    """
+    fitted = with_fitted_packs(units, packaging, excluded_text, loose_label)
     extra = [c for c in units.columns if c not in ("product_id", "expected_demand", "safety", "stock", "need")]
-    return fitted.where(F.col("pack_count") * F.col("pack_size") < min_units).select(
+    small = fitted.where(F.col("pack_count") * F.col("pack_size") < min_units)
+    return small.join(catalog.select("product_id"), "product_id", "left").select(
         *extra, "product_id", "need", "pack_count", "pack_name", "pack_size"
     )
 
@@ -144,7 +150,7 @@ def replenishment_plan(
     any scenario columns of ``units`` before it.
     """
     extra = [c for c in units.columns if c not in ("product_id", "expected_demand", "safety", "stock", "need")]
-    fitted = _fitted_units(units, packaging, excluded_text, loose_label).where(
+    fitted = with_fitted_packs(units, packaging, excluded_text, loose_label).where(
         F.col("pack_count") * F.col("pack_size") >= min_units
     )
     priced = with_order_cost(fitted, suppliers)
@@ -167,6 +173,22 @@ def replenishment_plan(
     )
 
 
+def named_columns(table: DataFrame, *names: str) -> DataFrame:
+    """``product_id`` as text and the columns ``names`` of a caller's table.
+
+    If it has none of these names, its second and following columns are taken
+    for them.  Ids are not padded.
+    """
+    unnamed = set(names).isdisjoint(table.columns)
+    if unnamed and len(table.columns) <= len(names):
+        raise ValueError(f"expected the columns {names} or as many behind the first, got {table.columns}")
+    found = table.columns[1:] if unnamed else names
+    return table.select(
+        F.col("product_id").cast("string").alias("product_id"),
+        *[F.col(f"`{old}`").alias(new) for old, new in zip(found, names)],
+    )
+
+
 def stock_cover(stock: DataFrame, forecast: DataFrame, as_of: Column) -> DataFrame:
     """Days of forecast demand each stock row covers, and the day it runs out.
 

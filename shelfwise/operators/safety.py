@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +40,17 @@ def safety_stock(
         .groupBy("product_id")
         .agg((F.avg("quantity") * F.lit(float(safety_days))).alias("min_stock"))
     )
+
+
+def safety_stock_at(
+    sales: DataFrame, dates: Sequence[dt.date], months: int = DEFAULT_MONTHS, safety_days: float = DEFAULT_SAFETY_DAYS
+) -> DataFrame:
+    """The safety stock as of each of ``dates``, from the sales up to that day, with the date as ``origin``."""
+    origins = F.array(*[F.lit(date) for date in dates]).cast("array<date>")
+    sold = F.col("sale_date")
+    counted = F.filter(origins, lambda o: (sold > F.add_months(o, -months)) & (sold <= o))
+    return (
+        sales.select("product_id", "quantity", F.explode(counted).alias("origin"))
+        .groupBy("origin", "product_id")
+        .agg((F.avg("quantity") * F.lit(float(safety_days))).alias("min_stock"))
+    )

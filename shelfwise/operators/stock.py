@@ -8,6 +8,7 @@ rather than every movement of a hot product.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,29 +76,44 @@ def ledger_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _site_balances(
-    ledger: DataFrame, catalog: DataFrame, sites: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Decimal balance per site and product, with the site's catalog fields."""
+def _chosen_movements(ledger: DataFrame, sites: Sequence[tuple[str, str]]) -> DataFrame:
     chosen = F.lit(False)
     for site, warehouse in sites:
         chosen = chosen | ((F.col("site_id") == site) & (F.col("warehouse_id") == warehouse))
-    balances = (
-        ledger.where(chosen & _counted())
-        .groupBy("site_id", "product_id")
-        .agg(_decimal_balance().alias("current_stock"))
-    )
+    return ledger.where(chosen & _counted())
+
+
+def product_balances(ledger: DataFrame, sites: Sequence[tuple[str, str]] = DEFAULT_SITES) -> DataFrame:
+    """Exact balance per site and product over the chosen warehouse of each site.
+
+    Balances of two sets of movements add up to the balance of both.
+    """
+    return _chosen_movements(ledger, sites).groupBy("site_id", "product_id").agg(_decimal_balance().alias("current_stock"))
+
+
+def _with_catalog(balances: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The balances of listed, non-retired products with their site's catalog fields."""
     active = catalog.where(F.col("voided") == 0).select(
         "site_id", "product_id", *CATALOG_FIELDS
     )
     return balances.join(active, ["site_id", "product_id"], "inner")
 
 
+def _over_sites(balances: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
+    keys = [*extra, pad_id(F.col("product_id")).alias("product_id"), *CATALOG_FIELDS]
+    return (
+        _with_catalog(balances, catalog)
+        .groupBy(*keys)
+        .agg(F.sum("current_stock").cast("double").alias("current_stock"))
+        .select(*extra, "product_id", *CATALOG_FIELDS, "current_stock")
+    )
+
+
 def site_stock(
     ledger: DataFrame, catalog: DataFrame, sites: Sequence[tuple[str, str]] = DEFAULT_SITES
 ) -> DataFrame:
     """Per-site stock of listed, non-retired products in each site's chosen warehouse."""
-    return _site_balances(ledger, catalog, sites).select(
+    return _with_catalog(product_balances(ledger, sites), catalog).select(
         "site_id",
         pad_id(F.col("product_id")).alias("product_id"),
         *CATALOG_FIELDS,
@@ -114,13 +130,41 @@ def stock_extract(
     unit_conversion): a product whose catalog fields differ between sites
     gives one row per variant.
     """
-    keys = [pad_id(F.col("product_id")).alias("product_id"), *CATALOG_FIELDS]
-    return (
-        _site_balances(ledger, catalog, sites)
-        .groupBy(*keys)
-        .agg(F.sum("current_stock").cast("double").alias("current_stock"))
-        .select("product_id", *CATALOG_FIELDS, "current_stock")
+    return stock_from_balances(product_balances(ledger, sites), catalog)
+
+
+def stock_from_balances(balances: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The stock extract from the balances that :func:`product_balances` gives."""
+    return _over_sites(balances, catalog)
+
+
+def stock_extracts_at(
+    ledger: DataFrame,
+    catalog: DataFrame,
+    dates: Sequence[dt.date],
+    sites: Sequence[tuple[str, str]] = DEFAULT_SITES,
+) -> DataFrame:
+    """The stock extract as it was at the end of each of ``dates``, with the date as ``origin``.
+
+    All balances come from one pass over the ledger, which sums each product
+    once per date.  The catalog is taken as it stands.
+    """
+    movements = _chosen_movements(ledger, sites)
+    made = [F.col("moved_at") < F.lit(str(date + dt.timedelta(1))).cast("timestamp_ntz") for date in dates]
+    balances = movements.groupBy("site_id", "product_id").agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(date).alias("origin"),
+                    F.count_if(before).alias("movements"),
+                    F.coalesce(F.sum(F.when(before, _signed_quantity())), F.lit(0).cast("decimal(28,2)")).alias("current_stock"),
+                )
+                for date, before in zip(dates, made)
+            ]
+        ).alias("balances")
     )
+    at_dates = balances.select("site_id", "product_id", F.inline("balances")).where("movements > 0")
+    return _over_sites(at_dates, catalog, "origin")
 
 
 def site_catalog_conflicts(catalog: DataFrame, site_a: str = "A", site_b: str = "B") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from shelfwise.operators.extracts import (
     sales_extract,
 )
 from shelfwise.operators.forecast import METHODS, demand_forecast, forecast_all_methods
-from shelfwise.operators.plan import replenishment_plan, units_needed
+from shelfwise.operators.plan import named_columns, replenishment_plan, units_needed
 from shelfwise.operators.safety import safety_stock
 from shelfwise.operators.stock import DEFAULT_SITES, stock_extract
 from shelfwise.operators.suppliers import DEFAULT_RECENT_DAYS, best_supplier
@@ -141,8 +141,9 @@ def plan_from_forecast(
     coverage_days: int | str,
     as_of: Column | dt.date | str | None,
     settings: RunSettings = RunSettings(),
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
-    """The report for a forecast, with the stock extract as stock and catalog."""
+    """The report for a forecast, with the stock extract as stock and, if none is given, as catalog."""
     safety = safety_stock(inputs.sales, as_of, settings.safety_months, settings.safety_days)
     units = units_needed(forecast, inputs.stock, safety, coverage_days)
     suppliers = best_supplier(inputs.purchases, settings.recent_days)
@@ -150,13 +151,37 @@ def plan_from_forecast(
         units,
         inputs.packaging,
         suppliers,
-        inputs.stock,
+        catalog or inputs.stock,
         settings.min_units,
         settings.supplier_width,
         settings.excluded_text,
     )
 
 
+def replenishment_from_forecast(
+    inputs: PlanningInputs,
+    forecast: DataFrame,
+    stock: DataFrame,
+    catalog: DataFrame,
+    coverage_days: int = 7,
+    as_of: Column | dt.date | str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """The report for the tables of a caller: another model's forecast, a stock list and a catalog.
+
+    ``forecast`` has product_id and forecast, a number or text; what is no
+    finite number counts 0, and negative forecasts stay.  A stock table
+    without ``current_stock`` has it in its second column, and a catalog
+    without ``product_code`` and ``product_name`` has them in the second and
+    third.  Ids of any type are compared as text.  A product that a table
+    lists twice has its rows twice.  ``inputs`` gives sales, purchases and packs.
+    """
+    demand = named_columns(forecast.select("product_id", "forecast"), "forecast")
+    on_hand = replace(inputs, stock=named_columns(stock, "current_stock"))
+    names = named_columns(catalog, "product_code", "product_name")
+    return plan_from_forecast(on_hand, demand, coverage_days, as_of, settings, names)
+
+
 def _check_pair(method: str, coverage_days: int) -> None:
     if method not in METHODS:
         raise ValueError(f"unknown forecast method {method!r}; expected one of {METHODS}")
