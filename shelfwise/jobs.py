@@ -9,6 +9,9 @@ the buyer would have planned on that day.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ PLAN_DAYS = 45
 PLAN_SAFETY_DAYS = 3
 RUN_METHOD = "mean"
 RUN_COVERAGE_DAYS = 7
+#: Month ends whose reports are compared.
+HISTORY_DATES = (dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30))
 
 
 def _tables(spark: SparkSession, base_dir: str) -> SourceTables:
@@ -361,3 +366,16 @@ def replenishment_from_files_job(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+def replenishment_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last four weekly order plans against what sold in the week after each."""
+    t = _tables(spark, base_dir)
+    return backtest.replenishment_backtest(
+        sales_extract_job(spark, base_dir), t.stock_ledger, t.product_catalog, _packaging(t)
+    )
+
+
+def report_history_job(spark: SparkSession, base_dir: str, run_dates: Sequence[dt.date] = HISTORY_DATES) -> DataFrame:
+    """Export the report of each run date and set them side by side."""
+    folder = new_folder(spark, "report-history")
+    runs.export_past_reports(_tables(spark, base_dir), run_dates, folder)
+    return reports.report_history(spark, folder)

@@ -1,15 +1,16 @@
 """Incremental loads into the stored daily sales and purchases tables.
 
-The daily sales table is partitioned by ``sale_date``.  A merge recomputes
-the absolute totals of every (product, day) that newly recorded invoices
-touch, from all invoices of those days, and rewrites only the touched date
-partitions.  Because the written values are totals rather than increments,
+The daily sales table is partitioned by month, which keeps its folders few
+and its files large.  A merge recomputes the absolute totals of every
+(product, day) that newly recorded invoices touch, from all invoices of those
+days, and rewrites only the touched months.  Because the written values are totals rather than increments,
 running the same merge again leaves the table unchanged, and a late invoice
 simply updates its own old day.
 
 The purchases table keeps full supplier names, so that each distinct
 (date, product, supplier, quantity, amount) tuple is stored once; a merge
-appends only tuples not yet stored, and readers cut the names.
+compares with the stored tuples of the months that arrived, appends only those
+not yet stored, and readers cut the names.
 """
 
 from __future__ import annotations
@@ -39,15 +40,20 @@ from shelfwise.operators.extracts import (
 APPLIED = "_APPLIED"
 
 DAILY_SALES_SCHEMA = ddl_schema(
-    "product_id STRING, quantity DOUBLE, total_amount DOUBLE, sale_date DATE"
+    "product_id STRING, quantity DOUBLE, total_amount DOUBLE, sale_date DATE, month STRING"
 )
 DAILY_SALES_KEYS = ["product_id", "sale_date"]
 PURCHASES_SCHEMA = ddl_schema(
     "purchase_date DATE, product_id STRING, supplier_name STRING, "
-    "quantity_purchased DOUBLE, total_amount DOUBLE"
+    "quantity_purchased DOUBLE, total_amount DOUBLE, month STRING"
 )
 
 
+def with_month(rows: DataFrame, date: str) -> DataFrame:
+    """Add the partition column ``month`` of the rows' date."""
+    return rows.withColumn("month", F.date_format(date, "yyyyMM"))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -158,10 +164,9 @@ def upsert_partitions(
 
 def write_daily_sales(daily: DataFrame, target: str) -> None:
     """Store a daily sales table (``product_id, sale_date, quantity,
-    total_amount``), partitioned by sale date."""
-    daily.select(*[f.name for f in DAILY_SALES_SCHEMA.fields]).write.mode("overwrite").partitionBy(
-        "sale_date"
-    ).parquet(target)
+    total_amount``), partitioned by month."""
+    rows = with_month(daily, "sale_date").select(*[f.name for f in DAILY_SALES_SCHEMA.fields])
+    rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(target)
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -209,7 +214,7 @@ def merge_daily_sales(
     totals = sales_extract(lines, same_days, catalog, site).join(
         touched, DAILY_SALES_KEYS, "left_semi"
     )
-    upsert_partitions(totals, target, DAILY_SALES_KEYS, ["sale_date"], DAILY_SALES_SCHEMA)
+    upsert_partitions(with_month(totals, "sale_date"), target, DAILY_SALES_KEYS, ["month"], DAILY_SALES_SCHEMA)
     return read_daily_sales(spark, target)
 
 
@@ -218,12 +223,17 @@ def merge_daily_sales(
 
 def write_purchases(rows: DataFrame, target: str) -> None:
     """Store distinct purchase rows with full supplier names."""
-    rows.select(*[f.name for f in PURCHASES_SCHEMA.fields]).write.mode("overwrite").parquet(target)
+    _monthly_purchases(rows).write.mode("overwrite").partitionBy("month").parquet(target)
+
+
+def _monthly_purchases(rows: DataFrame) -> DataFrame:
+    named = with_month(rows, "purchase_date").select(*[f.name for f in PURCHASES_SCHEMA.fields])
+    return named.hint("rebalance", "month")
 
 
 def read_purchases(spark: SparkSession, target: str, supplier_width: int = SUPPLIER_NAME_WIDTH) -> DataFrame:
     """The stored purchases, supplier names cut to ``supplier_width``."""
-    return shorten_supplier_names(read_partitioned(spark, target, PURCHASES_SCHEMA), supplier_width)
+    return shorten_supplier_names(read_partitioned(spark, target, PURCHASES_SCHEMA).drop("month"), supplier_width)
 
 
 def merge_purchases(
@@ -243,9 +253,12 @@ def merge_purchases(
     after = F.lit(str(recorded_after)).cast("timestamp_ntz")
     arrived = invoices.where(F.col("recorded_at") > after)
     fresh = purchases_extract_full_names(lines, arrived, catalog, creditors, site, purchases_since)
-    stored = read_partitioned(spark, target, PURCHASES_SCHEMA)
-    columns = [f.name for f in PURCHASES_SCHEMA.fields]
-    same = [fresh[c].eqNullSafe(stored[c]) for c in columns]
-    new_rows = fresh.join(stored, same, "left_anti").select(*columns)
-    new_rows.write.mode("append").parquet(target)
+    fresh = with_month(fresh, "purchase_date").persist()
+    months = [row.month for row in fresh.select("month").distinct().collect()]
+    # Months are few, and named in the filter they keep all others from being read.
+    stored = read_partitioned(spark, target, PURCHASES_SCHEMA).where(F.col("month").isin(months))
+    same = [fresh[f.name].eqNullSafe(stored[f.name]) for f in PURCHASES_SCHEMA.fields]
+    if months:
+        _monthly_purchases(fresh.join(stored, same, "left_anti")).write.mode("append").partitionBy("month").parquet(target)
+    fresh.unpersist()
     return read_purchases(spark, target, supplier_width)

@@ -12,14 +12,20 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import python_float_text
 from shelfwise.operators.plan import REPORT_COLUMNS
+from shelfwise.sources.tables import ddl_schema
 
 PREVIEW_ROWS = 15
+REPORT_SCHEMA = ddl_schema(
+    "product_id STRING, product_code STRING, product_name STRING, current_stock DOUBLE, min_stock BIGINT, "
+    "expected_demand BIGINT, suggested_purchase BIGINT, packaging STRING, best_supplier STRING, best_cost DOUBLE, "
+    "est_total_cost DOUBLE"
+)
 FORMATS = ("parquet", "csv")
 #: Text comes back from CSV as it was written, with its outer blanks, quotes, backslashes and line breaks.
 CSV_OPTIONS = {
@@ -150,3 +156,42 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("est_total_cost").isNull()).alias("unpriced_lines"),
         F.sum("est_total_cost").alias("total_cost"),
     )
+
+
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What every run in ``folder`` suggested for each product, beside what the run before did.
+
+    One row per product of any report and run stamp.  A product that a report
+    lacks has no rows there, so it was to be bought 0 times at no cost; rows
+    without a price are left out of the cost, which is NULL if none has one.
+    """
+    rows = spark.read.schema(T.StructType([*REPORT_SCHEMA.fields, T.StructField("run_stamp", T.StringType())])).parquet(folder)
+    # There is one stamp for each run ever exported: a short list.
+    stamps = sorted(row.run_stamp for row in rows.select("run_stamp").distinct().collect())
+    suggested = rows.groupBy("product_id", "run_stamp").agg(
+        F.count("*").alias("report_rows"),
+        F.sum("suggested_purchase").alias("suggested_purchase"),
+        F.sort_array(F.collect_set("packaging")).alias("packaging"),
+        F.min("best_supplier").alias("best_supplier"),
+        F.sum("est_total_cost").alias("est_total_cost"),
+    )
+    figures = ["report_rows", "suggested_purchase", "packaging", "best_supplier", "est_total_cost"]
+    by_stamp = F.map_from_entries(F.collect_list(F.struct("run_stamp", F.struct(*figures)))).alias("runs")
+    every = F.array(*[F.lit(stamp) for stamp in stamps]).cast("array<string>")
+    grid = suggested.groupBy("product_id").agg(by_stamp).select("product_id", "runs", F.posexplode(every).alias("at", "run_stamp"))
+    now, before = F.col("runs")[F.col("run_stamp")], F.col("runs")[F.get(every, F.col("at") - 1)]
+
+    def shown(run: Column, figure: str) -> Column:
+        return F.when(run.isNull(), F.lit(0)).otherwise(run[figure])
+
+    return grid.select(
+        "product_id",
+        "run_stamp",
+        shown(now, "report_rows").alias("report_rows"),
+        shown(now, "suggested_purchase").alias("suggested_purchase"),
+        F.coalesce(now["packaging"], F.array().cast("array<string>")).alias("packaging"),
+        now["best_supplier"].alias("best_supplier"),
+        shown(now, "est_total_cost").alias("est_total_cost"),
+        F.when(F.col("at") > 0, shown(before, "suggested_purchase")).alias("previous_purchase"),
+        F.when(F.col("at") > 0, shown(before, "est_total_cost")).alias("previous_cost"),
+    )

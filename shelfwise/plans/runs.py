@@ -28,7 +28,7 @@ from shelfwise.operators.extracts import (
 from shelfwise.operators.forecast import METHODS, demand_forecast, forecast_all_methods
 from shelfwise.operators.plan import named_columns, replenishment_plan, units_needed
 from shelfwise.operators.safety import safety_stock
-from shelfwise.operators.stock import DEFAULT_SITES, stock_extract
+from shelfwise.operators.stock import DEFAULT_SITES, stock_extract, stock_extracts_at
 from shelfwise.operators.suppliers import DEFAULT_RECENT_DAYS, best_supplier
 from shelfwise.plans.reports import PREVIEW_ROWS, export_report, read_exported, report_preview, run_stamp_now
 from shelfwise.sources.feeds import (
@@ -182,6 +182,34 @@ def replenishment_from_forecast(
     return plan_from_forecast(on_hand, demand, coverage_days, as_of, settings, names)
 
 
+def export_past_reports(
+    tables: SourceTables,
+    dates: Sequence[dt.date],
+    folder: str,
+    method: str = "mean",
+    coverage_days: int = 7,
+    settings: RunSettings = RunSettings(),
+) -> None:
+    """Export the report that a run on each of ``dates`` would have given, under the stamp of that midnight.
+
+    Each report sees the invoices issued and the movements made up to the end
+    of its date.  The extracts are built once for all dates.
+    """
+    inputs = planning_inputs(tables, settings).materialized()
+    purchases = inputs.purchases.checkpoint()
+    stock = stock_extracts_at(tables.stock_ledger, tables.product_catalog, dates, settings.sites).checkpoint()
+    for date in dates:
+        then = PlanningInputs(
+            sales=inputs.sales.where(F.col("sale_date") <= F.lit(date)),
+            purchases=purchases.where(F.col("purchase_date") <= F.lit(date)),
+            stock=stock.where(F.col("origin") == F.lit(date)).drop("origin"),
+            packaging=inputs.packaging,
+        )
+        forecast = demand_forecast(then.sales, settings.days, method, settings.window)
+        report = plan_from_forecast(then, forecast, coverage_days, date, settings)
+        export_report(report, folder, date.strftime("%Y%m%d_0000"))
+
+
 def _check_pair(method: str, coverage_days: int) -> None:
     if method not in METHODS:
         raise ValueError(f"unknown forecast method {method!r}; expected one of {METHODS}")

@@ -100,6 +100,37 @@ def _scenarios(params: dict[str, str], overrides: dict[str, str] | None = None)
     return "\nUNION ALL\n".join(parts)
 
 
+def _up_to(date: str, planned: str) -> dict[str, str]:
+    """The sources as they were at the end of ``date``, and the safety stock as of ``planned``."""
+    return {
+        "every_sale": templates()["sales_extract"],
+        "sales_extract": f"SELECT * FROM every_sale WHERE sale_date <= {date}",
+        "every_purchase": templates()["purchases_extract_full_names"],
+        "purchases_extract_full_names": f"SELECT * FROM every_purchase WHERE purchase_date <= {date}",
+        "stock_ledger": f"SELECT * FROM main.stock_ledger WHERE moved_at < CAST({date} AS DATE) + 1",
+        "safety_stock": "SELECT product_id, AVG(quantity) * @safety_days@ AS min_stock FROM sales_extract "
+        f"WHERE sale_date > CAST(CAST({planned} AS DATE) - INTERVAL 2 MONTH AS DATE) GROUP BY product_id",
+    }
+
+
+def _replenishment_backtest(params: dict[str, str]) -> str:
+    """Each of four weekly order plans, composed from the sources of its day."""
+    parts = []
+    for week in range(1, 5):
+        origin = f"(SELECT MAX(sale_date) - {7 * week} FROM every_sale)"
+        overrides = _up_to(origin, origin) | {"week_plan": templates()["replenishment_backtest"].replace("@origin@", origin)}
+        parts.append(f"SELECT * FROM (\n{compose('week_plan', params, overrides)}\n) AS week_{week}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _report_history(params: dict[str, str], dates: tuple[str, ...] = ("2025-07-31", "2025-08-31", "2025-09-30")) -> str:
+    reports = {
+        date: compose("replenishment_plan", params, _up_to(f"DATE '{date}'", f"DATE '{date}'")) for date in dates
+    }
+    rows = [f"SELECT '{date.replace('-', '')}_0000' AS run_stamp, * FROM (\n{sql}\n) AS r" for date, sql in reports.items()]
+    return compose("report_history", params, {"exported": "\nUNION ALL\n".join(rows)})
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL for every job whose result SQL can state."""
     plan = {k: compose(k) for k in (
@@ -126,6 +157,18 @@ def reference_queries() -> dict[str, str]:
         plan["forecast_method_choice"] = compose("forecast_method_choice", RUN_PARAMS)
     # Jobs that reach the same result through a file, a database, a stream
     # or an incremental merge.
+    plan["nightly_replenishment"] = plan["replenishment_run"]
+    plan["replenishment_from_forecast"] = compose(
+        "replenishment_plan",
+        PLAN_PARAMS,
+        {
+            "demand_forecast": "SELECT product_id, CASE WHEN COUNT(*) >= 3 THEN GREATEST(AVG(quantity) FILTER (r <= 3), 0) END AS forecast "
+            "FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY sale_date DESC) AS r FROM sales_extract "
+            "WHERE sale_date >= (SELECT MAX(sale_date) - 60 FROM sales_extract)) GROUP BY product_id"
+        },
+    )
+    plan["replenishment_backtest"] = _replenishment_backtest(RUN_PARAMS)
+    plan["report_history"] = _report_history(RUN_PARAMS)
     plan["products_csv_load"] = plan["stock_extract"]
     plan["packaging_csv_load"] = plan["packaging_extract"]
     plan["jdbc_table_scan"] = "SELECT line_id, invoice_id, product_id, quantity, amount FROM invoice_lines"

@@ -34,7 +34,7 @@ from shelfwise.operators.suppliers import (
     latest_prices,
     purchase_unit_costs,
 )
-from shelfwise.plans.incremental import DAILY_SALES_KEYS, DAILY_SALES_SCHEMA, upsert_partitions
+from shelfwise.plans.incremental import DAILY_SALES_KEYS, DAILY_SALES_SCHEMA, upsert_partitions, with_month
 from shelfwise.sources.tables import ddl_schema, schema_of
 
 SALES_ARRIVAL_SCHEMA = ddl_schema(
@@ -46,7 +46,7 @@ PURCHASE_ARRIVAL_SCHEMA = ddl_schema(
     "recorded_at TIMESTAMP_NTZ, product_id STRING, quantity DOUBLE, amount DOUBLE"
 )
 FEED_DAILY_SCHEMA = ddl_schema(
-    "product_id STRING, quantity DOUBLE, total_amount DOUBLE, lines BIGINT, sale_date DATE"
+    "product_id STRING, quantity DOUBLE, total_amount DOUBLE, lines BIGINT, sale_date DATE, month STRING"
 )
 BALANCE_SCHEMA = ddl_schema(
     "product_id STRING, balance DOUBLE, movements BIGINT, site_id STRING, warehouse_id STRING"
@@ -92,7 +92,7 @@ def daily_sales_totals(sales_arrivals: DataFrame, catalog: DataFrame, site: str
 def _upsert_daily(schema: T.StructType, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         complete = batch.where(F.col("quantity").isNotNull() & F.col("total_amount").isNotNull())
-        upsert_partitions(complete, target, DAILY_SALES_KEYS, ["sale_date"], schema)
+        upsert_partitions(with_month(complete, "sale_date"), target, DAILY_SALES_KEYS, ["month"], schema)
 
     return write
 
@@ -140,7 +140,7 @@ def start_feed_daily_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, target, DAILY_SALES_KEYS, ["sale_date"], FEED_DAILY_SCHEMA)
+        upsert_partitions(with_month(batch, "sale_date"), target, DAILY_SALES_KEYS, ["month"], FEED_DAILY_SCHEMA)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
