@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.repeat_sketch import RepeatSketch, fitting_bits, sketch_repeats
+from shelfwise.plans.incremental import remove_own_folder
 from shelfwise.workspace import new_folder
 
 WINDOW_WORDS = 13
@@ -180,22 +181,28 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     # Stored, so that texts are cut once and joins can split what very many documents share.
+    # The lists of hashes are large, and removed as soon as nothing reads them any more.
     folder = new_folder(spark, "passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sketch = _sketch(texts, n, fitting_bits(size // BYTES_PER_WORD, sketch_bits))
-    _segments(texts, sketch, n).write.parquet(f"{folder}/segments")
+    segments = stored(_segments(texts, sketch, n), "segments")
     sketch.discard()
-    segments = spark.read.parquet(f"{folder}/segments")
     content = ["segment", "check"]
     hashes = [F.first(c, ignorenulls=True).alias(c) for c in ("hashes", "checks")]
-    segments.groupBy(*content).agg(F.min("doc_id").alias("first"), *hashes).write.parquet(f"{folder}/distinct")
-    firsts = spark.read.parquet(f"{folder}/distinct")
+    distinct = stored(segments.groupBy(*content).agg(F.min("doc_id").alias("first"), *hashes), "distinct")
+    places = stored(segments.select(*content, "doc_id", "start", "windows"), "places")
+    remove_own_folder(spark, f"{folder}/segments")
 
     def window_lists(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column(0).flatten().to_numpy().view(np.uint64)
 
-    windows = firsts.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
-    shared = sketch_repeats(firsts.select("hashes"), window_lists, fitting_bits(windows, sketch_bits))
+    windows = distinct.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
+    shared = sketch_repeats(distinct.select("hashes"), window_lists, fitting_bits(windows, sketch_bits))
 
     def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,15 +215,15 @@ def repeated_windows(docs: DataFrame, n: int = WINDOW_WORDS, sketch_bits: int =
             rows += [pa.array(at.astype(np.int32)), hashes.take(pa.array(found)), checks.take(pa.array(found))]
             yield pa.RecordBatch.from_arrays(rows, _names(WINDOWS))
 
-    firsts.mapInArrow(shared_windows, WINDOWS).write.parquet(f"{folder}/windows")
+    single = stored(distinct.mapInArrow(shared_windows, WINDOWS), "windows")
+    firsts = stored(distinct.select(*content, "first"), "firsts")
     shared.discard()
-    single = spark.read.parquet(f"{folder}/windows")
+    remove_own_folder(spark, f"{folder}/distinct")
     lowest = single.groupBy("hash", "hash_check").agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
     single = single.join(lowest.where("lowest < highest"), ["hash", "hash_check"]).where("first > lowest")
     partly = single.groupBy(*content, F.col("first").alias("doc_id")).agg(F.collect_list("at").alias("offsets"))
 
-    places = segments.select(*content, "doc_id", "start", "windows")
-    whole = places.join(firsts.select(*content, "first"), content).where("doc_id > first")
+    whole = places.join(firsts, content).where("doc_id > first")
     repeats = whole.select("doc_id", "start", "windows", F.lit(None).cast("array<int>").alias("offsets")).unionByName(
         places.join(partly, [*content, "doc_id"]).select("doc_id", "start", "windows", "offsets")
     )
