@@ -248,10 +248,10 @@ def judge_documents(docs: DataFrame, references: LanguageReferences | None = Non
     ``quality`` is replaced.
     """
     references = references or language_references(docs)
-    text, words, solid, rest = (F.col(f"quality.{c}") for c in ("text", "words", "solid", "rest"))
-    measured = _with_parts(docs).withColumn(
-        "quality",
-        F.struct(
+
+    def measures(parts: Column) -> Column:
+        text, words, solid, rest = (parts[c] for c in ("text", "words", "solid", "rest"))
+        return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(solid).cast("long").alias("word_chars"),
             _count(rest, "#*$%&|<>").cast("long").alias("n_symbols"),
@@ -264,16 +264,17 @@ def judge_documents(docs: DataFrame, references: LanguageReferences | None = Non
                 F.size(words) >= MIN_WORDS_FOR_FUNCTION_WORDS,
                 word_distance(words, references.function_words, references.words),
             ).alias("word_distance"),
-        ),
-    )
-    q = F.col("quality")
-    failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    far = (F.coalesce(q["class_distance"], F.lit(0.0)) > MAX_CLASS_DISTANCE) | (
-        F.coalesce(q["word_distance"], F.lit(0.0)) > MAX_WORD_DISTANCE
-    )
-    return measured.withColumn(
-        "quality", q.withField("base_failed", failed).withField("kept", ~failed & ~far)
-    )
+        )
+
+    def judged(q: Column) -> Column:
+        failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
+        far = (F.coalesce(q["class_distance"], F.lit(0.0)) > MAX_CLASS_DISTANCE) | (
+            F.coalesce(q["word_distance"], F.lit(0.0)) > MAX_WORD_DISTANCE
+        )
+        return q.withField("base_failed", failed).withField("kept", ~failed & ~far)
+
+    # Bound once, so that a filter on the verdict does not split and measure the text again for each rule.
+    return _with_parts(docs).withColumn("quality", _let(_let(F.col("quality"), measures), judged))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
