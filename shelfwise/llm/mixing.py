@@ -141,7 +141,7 @@ def _narrow(flips: DataFrame, wanted: DataFrame) -> DataFrame:
         step = F.floor((F.col("rank") - F.col("rank_from")) / width)
         steps = (
             flips.alias("f")
-            .join(found.alias("w"), F.expr("f.source <=> w.source"))
+            .join(F.broadcast(found).alias("w"), F.expr("f.source <=> w.source"))
             .where(step.between(0, STEPS - 1))
             .groupBy("f.source", step.alias("step"))
             .agg(F.sum("size").alias("size"))
@@ -174,7 +174,8 @@ def mix_copies(docs: DataFrame, max_copies: int = 2, total_share: float = 1.5) -
     A document's share of a copy is rounded by a hash of its doc_id, so reruns
     agree.  What this leaves of a source's target is then met by changing the
     copies of further documents, small ones first.  A null text has size 0
-    and stays once.  A null source is a source of its own.
+    and stays once.  A null source is a source of its own.  Tables with one row
+    for each source are broadcast; the driver has held as many rows before.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
@@ -187,7 +188,7 @@ def mix_copies(docs: DataFrame, max_copies: int = 2, total_share: float = 1.5) -
     rate = F.when(F.col("full"), F.lit(float(max_copies))).otherwise(_rate(F.col("size"), F.col("tilt"), max_copies))
     rounded = (
         sized.alias("d")
-        .join(tilts.alias("t"), F.expr("d.source <=> t.source"))
+        .join(F.broadcast(tilts).alias("t"), F.expr("d.source <=> t.source"))
         .select("doc_id", "size", "d.source", "source_size", "target", rate.alias("rate"), chance.alias("chance"))
         .withColumn("copies", F.when(F.col("size") > 0, F.floor(F.col("rate") + F.col("chance"))).otherwise(F.lit(1)))
         .withColumn("copies", F.least("copies", F.lit(max_copies)))
@@ -202,7 +203,7 @@ def mix_copies(docs: DataFrame, max_copies: int = 2, total_share: float = 1.5) -
     rank = 1 - 1 / (1 + F.col("size") * (0.5 + F.col("chance")) / 100)
     movable = (
         rounded.alias("r")
-        .join(missing.alias("m"), F.expr("r.source <=> m.source"))
+        .join(F.broadcast(missing).alias("m"), F.expr("r.source <=> m.source"))
         .where(room & (F.col("size") > 0) & (step != 0))
         .select("r.source", "size", rank.alias("rank"))
     )
@@ -211,7 +212,7 @@ def mix_copies(docs: DataFrame, max_copies: int = 2, total_share: float = 1.5) -
         F.col("m.source").alias("of"), "missing", "upto_rank"
     )
     change = F.when(room & (F.col("size") > 0) & (rank < F.col("upto_rank")), step).otherwise(F.lit(0.0))
-    return rounded.join(limits, F.expr("source <=> of")).select(
+    return rounded.join(F.broadcast(limits), F.expr("source <=> of")).select(
         "doc_id", "size", "source", "source_size", "target", (F.col("copies") + change).cast("int").alias("copies")
     )
 
@@ -221,7 +222,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     doc_id must be unique; it links each document to its number of copies.
     """
-    copies = mix_copies(docs).select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").where("copies > 0")
-    repeated = taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    taken = docs.select("doc_id", row).join(mix_copies(docs).select("doc_id", "copies"), "doc_id")
+    return taken.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
