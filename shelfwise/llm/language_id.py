@@ -9,17 +9,17 @@ to find the score below which a prediction should be rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 NGRAMS = (3, 4)
@@ -156,8 +156,9 @@ def in_fold(doc_id: str | Column, folds: int = 5) -> Column:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score and accepted, one row per input row.
 
-    A null text or one without a letter is ``und`` with score 0.  Only the
-    text counts.  ``accepted`` is false where the calibrated score is too low to rely on.
+    A null text or one without a letter is ``und`` with score 0; digits,
+    fractions and number forms are no letters.  Texts are counted whole,
+    however long, and only the text counts.  An empty table gives no rows.  ``accepted`` is false where the calibrated score is too low to rely on.
     """
 
     @F.arrow_udf("lang_pred string, score double")
