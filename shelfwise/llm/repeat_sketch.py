@@ -24,7 +24,26 @@ ROWS = 2
 #: Odd multipliers that spread a hash over the cells of each row.
 SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 MERGED = pa.schema([("row", pa.int32()), ("block", pa.int32()), ("twice", pa.binary())])
-BLOCKS = "row int, block int, once binary, twice binary"
+BLOCKS = "row int, block int, once binary, twice binary, n_once int, n_twice int"
+PARTS = pa.schema(
+    [*zip(("row", "block", "once", "twice", "n_once", "n_twice"), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int32()))]
+)
+
+
+def _pack(bits: np.ndarray) -> bytes:
+    """A mostly empty bit array as the gaps between its set bits, which compress well."""
+    gaps = np.diff(np.flatnonzero(np.unpackbits(bits, bitorder="little")), prepend=-1).astype("<u4")
+    # The bytes of each place stand together; all but the first are nearly always 0.
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) if len(gaps) else b""
+
+
+def _unpack(packed: bytes, set_bits: int, size: int) -> np.ndarray:
+    """The ``size`` bytes that :func:`_pack` was given, of which so many bits are set."""
+    bits = np.zeros(8 * size, dtype=bool)
+    if set_bits:
+        places = np.frombuffer(pa.decompress(packed, 4 * set_bits, "zstd"), np.uint8).reshape(4, -1)
+        bits[np.cumsum(np.ascontiguousarray(places.T).view("<u4").ravel(), dtype=np.int64) - 1] = True
+    return np.packbits(bits, bitorder="little")
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -58,12 +77,10 @@ class _Counters:
             for at in range(0, self.once.shape[1], size):
                 once = self.once[row, at : at + size]
                 if once.any():
-                    packed = [pa.compress(c, "zstd", asbytes=True) for c in (once, self.twice[row, at : at + size])]
-                    values = [[row], [at // size], packed[:1], packed[1:]]
-                    names = ["row", "block", "once", "twice"]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names
-                    )
+                    twice = self.twice[row, at : at + size]
+                    counts = [int(np.bitwise_count(c).sum(dtype=np.int64)) for c in (once, twice)]
+                    packed = {"row": row, "block": at // size, "once": _pack(once), "twice": _pack(twice)}
+                    yield pa.RecordBatch.from_pylist([packed | {"n_once": counts[0], "n_twice": counts[1]}], PARTS)
 
 
 def _merge(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -71,7 +88,7 @@ def _merge(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
     merged: dict[tuple[int, int], list[np.ndarray]] = {}
     for part in parts:
         for row in part.to_pylist():
-            once, twice = (np.frombuffer(pa.decompress(row[c], size, "zstd"), np.uint8) for c in ("once", "twice"))
+            once, twice = (_unpack(row[c], row[f"n_{c}"], size) for c in ("once", "twice"))
             if (key := (row["row"], row["block"])) in merged:
                 seen = merged[key]
                 seen[1] |= twice | (seen[0] & once)

@@ -11,8 +11,8 @@ copies of a passage fall into equal segments wherever they stand.  A segment
 that an earlier document has is a repeat as a whole.  Only the first copy of
 each segment is grouped exactly, and of its windows only those that another
 segment may have as well; no repeat is lost, and a passage that a million
-documents share is grouped once.  Segments and windows are told apart by 128
-bits of hash.
+documents share is grouped once.  Segments are told apart by 128 bits of hash, windows by
+96.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ SEGMENT_WINDOWS = 16
 #: Odd constants that mix word hashes into a window hash.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(0xD6E8FEB86659FD93)
-SEGMENTS = "segment long, check long, doc_id long, start int, windows int, hashes array<long>, checks array<long>"
-WINDOWS = "segment long, check long, first long, at int, hash long, hash_check long"
+SEGMENTS = "segment long, check long, doc_id long, start int, windows int, hashes array<long>, checks array<int>"
+WINDOWS = "segment long, check long, first long, at int, hash long, hash_check int"
 
 
 def _word_codes(texts: list[bytes], salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +166,9 @@ def _segments(texts: DataFrame, sketch: RepeatSketch, n: int) -> DataFrame:
                 new = np.array([not (key in known or known.add(key)) for key in zip(*(k.tolist() for k in keys))])
                 offsets = pa.array(np.concatenate(([0], np.cumsum(np.where(new, sizes, 0)))).astype(np.int32))
                 kept = np.repeat(new, sizes)
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(h[kept].view(np.int64)), mask=pa.array(~new)) for h in both]
+                short = (both[1][kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                values = [both[0][kept].view(np.int64), short]
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(v), mask=pa.array(~new)) for v in values]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], _names(SEGMENTS))
 
     return texts.mapInArrow(find, SEGMENTS)
