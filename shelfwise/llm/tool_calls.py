@@ -30,26 +30,56 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
     ``calls`` has conv_id, call_id and needs, an array of call_ids of the same
     conversation.  Ids that no call has are ignored.  Calls in a circle, and
-    those that need them, are missing from the result.  There is one round per
-    step, and each round looks only at calls not placed yet.
+    those that need them, are missing from the result.
+
+    A need is a call and the number of steps it lies back.  In each round,
+    needs of placed calls become a least step, and a need of a call that waits
+    for one other only becomes a need of that other, further back.  So a chain
+    takes as many rounds as the logarithm of its length.
     """
     ensure_checkpoint_dir(calls.sparkSession)
     known = calls.select("conv_id", "call_id").distinct()
-    needs = calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("need"))
-    open_needs = needs.join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi").checkpoint()
-    waiting = open_needs.select("conv_id", "call_id").distinct()
-    placed = known.join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0)).checkpoint()
-    done, step = placed, 0
-    while not placed.isEmpty():
-        step += 1
-        met = placed.select("conv_id", F.col("call_id").alias("need"))
-        left = open_needs.join(met, ["conv_id", "need"], "left_anti").checkpoint()
-        freed = open_needs.select("conv_id", "call_id").distinct().join(
-            left.select("conv_id", "call_id").distinct(), ["conv_id", "call_id"], "left_anti"
+    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct()
+    met = needs.join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
+    needed = met.groupBy("conv_id", "call_id").agg(F.collect_list(F.struct("need", F.lit(1).alias("back"))).alias("needs"))
+    none = F.array().cast("array<struct<need: string, back: int>>")
+    waiting = known.join(needed, ["conv_id", "call_id"], "left").select(
+        "conv_id", "call_id", F.lit(0).alias("step"), F.coalesce("needs", none).alias("needs"), F.lit(1).alias("moved")
+    )
+    waiting = waiting.checkpoint()
+    longest = waiting.count()
+    while not waiting.where("moved > 0 and size(needs) > 0").isEmpty():
+        waiting = _shorten(waiting, longest).checkpoint()
+    return waiting.where(F.size("needs") == 0).select("conv_id", "call_id", "step")
+
+
+def _shorten(waiting: DataFrame, longest: int) -> DataFrame:
+    """One round of ``call_steps``; ``moved`` counts the needs that changed.
+
+    A need further back than there are calls leads into a circle and stays.
+    """
+    ahead = waiting.where(F.size("needs") <= 1).select(
+        "conv_id", F.col("call_id").alias("need"), F.col("step").alias("least"), F.get("needs", F.lit(0)).alias("next")
+    )
+    needs = waiting.select("conv_id", "call_id", "step", F.inline_outer("needs")).join(ahead, ["conv_id", "need"], "left")
+    moves = F.col("least").isNotNull() & (F.col("back") <= longest)
+    further = F.struct(F.col("next.need").alias("need"), (F.col("next.back") + F.col("back")).alias("back"))
+    left = F.when(moves, F.when(F.col("next").isNotNull(), further)).when(F.col("need").isNotNull(), F.struct("need", "back"))
+    return (
+        needs.select("conv_id", "call_id", "step", "least", "back", moves.alias("moves"), left.alias("left"))
+        .groupBy("conv_id", "call_id", F.col("left.need").alias("need"))
+        .agg(
+            F.max(F.greatest("step", F.when(F.col("moves"), F.col("least") + F.col("back")))).alias("step"),
+            F.max("left.back").alias("back"),
+            F.count_if("moves").alias("moved"),
+        )
+        .groupBy("conv_id", "call_id")
+        .agg(
+            F.max("step").alias("step"),
+            F.collect_list(F.when(F.col("need").isNotNull(), F.struct("need", "back"))).alias("needs"),
+            F.sum("moved").alias("moved"),
         )
-        placed = freed.withColumn("step", F.lit(step)).checkpoint()
-        done, open_needs = done.unionByName(placed), left
-    return done
+    )
 
 
 def _problem(arguments: Column, parameters: Column) -> Column:
@@ -81,40 +111,49 @@ def _problem(arguments: Column, parameters: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per call: conv_id, call_id, step, answered, problem and its canonical JSON.
+    """conv_id, call_id, step, answered, problem and canonical JSON of each call with its result.
 
     ``calls`` has conv_id, call_id, tool, arguments (JSON text) and needs;
     ``results`` has conv_id, call_id and content; ``parameters`` has tool,
     name, type and required, a row per parameter.  Sorting by conv_id, step
-    and call_id gives an order in which every call can run.  Repeated rows
-    count once; of several results for a call the smallest text is taken.  A
-    call without a result stays with answered false; one in a circle of needs
-    has no step.  A call without an identifier is left out, since nothing can
-    refer to it.
+    and call_id gives an order in which every call can run.
+
+    Repeated rows count once.  A call with several different results has a row
+    for each, a call without any has one with answered false, and a result
+    without a call has one with the problem "no such call".  A call in a circle
+    of needs has no step; nor has one without an identifier, which nothing can
+    refer to.  Empty tables give no rows.
     """
-    named = calls.select("conv_id", "call_id", "tool", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))
-    named = named.where("conv_id is not null and call_id is not null").distinct()
-    answers = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("result"), F.lit(True).alias("answered"))
-    tools = parameters.groupBy("tool").agg(F.collect_list(F.struct("name", "type", "required")).alias("parameters"))
+    none = F.array().cast("array<string>")
+    named = calls.select("conv_id", "call_id", "tool", "arguments", F.coalesce("needs", none).alias("needs")).distinct()
+    steps = call_steps(named.where("conv_id is not null and call_id is not null"))
+    answers = results.select("conv_id", "call_id", F.col("content").alias("result"), F.lit(True).alias("answered")).distinct()
+    tools = parameters.groupBy("tool").agg(F.collect_set(F.struct("name", "type", "required")).alias("parameters"))
     parsed = F.try_parse_json("arguments")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     linked = (
-        named.join(call_steps(named), ["conv_id", "call_id"], "left")
-        .join(answers, ["conv_id", "call_id"], "left")
+        named.withColumn("called", F.lit(True))
+        .join(steps, ["conv_id", "call_id"], "left")
         .join(tools, "tool", "left")
         .withColumn("parsed", F.when(is_object, parsed))
+        .join(answers, ["conv_id", "call_id"], "full")
     )
     body = F.struct(
-        F.coalesce("parsed", F.try_parse_json(F.lit("{}"))).alias("arguments"),
+        F.when(F.col("called"), F.coalesce("parsed", F.try_parse_json(F.lit("{}")))).alias("arguments"),
         F.col("call_id").alias("id"),
         F.col("tool").alias("name"),
         F.col("result"),
     )
+    problem = (
+        F.when(F.col("called").isNull(), F.lit("no such call"))
+        .when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.lit("no identifier"))
+        .otherwise(_problem(F.col("parsed").cast("map<string,variant>"), F.col("parameters")))
+    )
     return linked.select(
         "conv_id",
         "call_id",
         "step",
         F.coalesce("answered", F.lit(False)).alias("answered"),
-        _problem(F.col("parsed").cast("map<string,variant>"), F.col("parameters")).alias("problem"),
+        problem.alias("problem"),
         F.to_json(body).alias("json"),
     )
