@@ -136,6 +136,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
         .join(steps, ["conv_id", "call_id"], "left")
         .join(tools, "tool", "left")
         .withColumn("parsed", F.when(is_object, parsed))
+        .withColumn("given", F.col("parsed").cast("map<string,variant>"))
         .join(answers, ["conv_id", "call_id"], "full")
     )
     body = F.struct(
@@ -147,7 +148,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     problem = (
         F.when(F.col("called").isNull(), F.lit("no such call"))
         .when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.lit("no identifier"))
-        .otherwise(_problem(F.col("parsed").cast("map<string,variant>"), F.col("parameters")))
+        .otherwise(_problem(F.col("given"), F.col("parameters")))
     )
     return linked.select(
         "conv_id",
