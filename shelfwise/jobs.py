@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import extracts, forecast, packs, plan, safety, stock, suppliers
-from shelfwise.plans import backtest, reports, runs
+from shelfwise.operators import extracts, forecast, packs, plan, safety, stock, suppliers, transfers, value
+from shelfwise.plans import backtest, demand_model, reports, runs, savings, simulation
 from shelfwise.sources import feeds
 from shelfwise.sources.tables import SourceTables
 from shelfwise.workspace import new_folder
@@ -129,6 +129,11 @@ def site_catalog_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock.site_catalog_conflicts(_tables(spark, base_dir).product_catalog)
 
 
+def site_transfers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return transfers.site_transfers(t.stock_ledger, t.product_catalog)
+
+
 # -- feed files -------------------------------------------------------------------
 
 
@@ -207,6 +212,10 @@ def forecast_method_choice_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.forecast_method_choice(backtest.forecast_backtest(sales_extract_job(spark, base_dir)))
 
 
+def model_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand_model.model_forecast(sales_extract_job(spark, base_dir))
+
+
 def safety_stock_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sales = sales_extract_job(spark, base_dir)
     return safety.safety_stock(sales, planning_date(sales), 2, PLAN_SAFETY_DAYS)
@@ -243,6 +252,25 @@ def supplier_price_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return suppliers.supplier_price_trend(_purchases(_tables(spark, base_dir)))
 
 
+def purchase_savings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return savings.purchase_savings(purchases_extract_job(spark, base_dir))
+
+
+# -- value ------------------------------------------------------------------------
+
+
+def abc_classes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value.abc_classes(sales_extract_job(spark, base_dir))
+
+
+def product_margins_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value.product_margins(_sales(_tables(spark, base_dir)), purchase_unit_costs_job(spark, base_dir))
+
+
+def stock_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value.stock_value(_stock(_tables(spark, base_dir)), purchase_unit_costs_job(spark, base_dir))
+
+
 # -- packs and the plan -----------------------------------------------------------
 
 
@@ -374,6 +402,14 @@ def replenishment_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def replenishment_simulation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every method and coverage over the last 26 weeks, each with the stock its own orders left."""
+    t = _tables(spark, base_dir)
+    return simulation.replenishment_simulation(
+        sales_extract_job(spark, base_dir), t.stock_ledger, t.product_catalog, _packaging(t)
+    )
+
+
 def report_history_job(spark: SparkSession, base_dir: str, run_dates: Sequence[dt.date] = HISTORY_DATES) -> DataFrame:
     """Export the report of each run date and set them side by side."""
     folder = new_folder(spark, "report-history")

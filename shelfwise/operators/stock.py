@@ -121,6 +121,19 @@ def site_stock(
     )
 
 
+def site_outflows(
+    ledger: DataFrame, catalog: DataFrame, sites: Sequence[tuple[str, str]] = DEFAULT_SITES
+) -> DataFrame:
+    """Quantity that left each site's chosen warehouse per day, for the products of :func:`site_stock`."""
+    left = _chosen_movements(ledger, sites).where((F.col("outflow") == 1) & F.col("quantity").isNotNull())
+    daily = left.groupBy("site_id", "product_id", F.to_date("moved_at").alias("moved_on")).agg(
+        F.sum(ledger_round(F.col("quantity"))).alias("quantity")
+    )
+    return _with_catalog(daily, catalog).select(
+        "site_id", pad_id(F.col("product_id")).alias("product_id"), "moved_on", F.col("quantity").cast("double").alias("quantity")
+    )
+
+
 def stock_extract(
     ledger: DataFrame, catalog: DataFrame, sites: Sequence[tuple[str, str]] = DEFAULT_SITES
 ) -> DataFrame:
@@ -161,7 +174,9 @@ def stock_extracts_at(
                 )
                 for date, before in zip(dates, made)
             ]
-        ).alias("balances")
+        )
+        .cast("array<struct<origin:date,movements:bigint,current_stock:decimal(28,2)>>")
+        .alias("balances")
     )
     at_dates = balances.select("site_id", "product_id", F.inline("balances")).where("movements > 0")
     return _over_sites(at_dates, catalog, "origin")

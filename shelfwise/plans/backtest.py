@@ -41,7 +41,7 @@ def weekly_origins(dates: Sequence[dt.date], count: int = DEFAULT_ORIGINS, step:
     return [dates[-1] - dt.timedelta(step * j) for j in range(1, count + 1)] if dates else []
 
 
-def _tagged(daily: DataFrame, dates: Sequence[dt.date], origins: Sequence[dt.date], days: int, horizon: int) -> DataFrame:
+def tagged_sales(daily: DataFrame, dates: Sequence[dt.date], origins: Sequence[dt.date], days: int, horizon: int) -> DataFrame:
     """Daily rows with each ``origin`` whose trailing window or horizon they fall in."""
     windows = []
     for origin in origins:
@@ -70,7 +70,7 @@ def forecast_backtest(
     """
     dates = sale_dates(sales)
     chosen = weekly_origins(dates) if origins is None else [dt.date.fromisoformat(str(o)) for o in origins]
-    tagged = _tagged(daily_quantities(sales), dates, chosen, days, horizon)
+    tagged = tagged_sales(daily_quantities(sales), dates, chosen, days, horizon)
     history = tagged.where(F.col("sale_date") <= F.col("origin"))
     future = tagged.where(F.col("sale_date") > F.col("origin"))
     forecasts = forecast_columns(history, ("origin", "product_id"), window)
@@ -138,7 +138,7 @@ def replenishment_backtest(
     dates = sale_dates(sales)
     chosen = weekly_origins(dates, 4, coverage_days) if origins is None else [dt.date.fromisoformat(str(o)) for o in origins]
     keys = ["origin", "product_id"]
-    tagged = _tagged(daily_quantities(sales), dates, chosen, days, coverage_days)
+    tagged = tagged_sales(daily_quantities(sales), dates, chosen, days, coverage_days)
     past, later = (tagged.where(F.col("sale_date") <= F.col("origin")), tagged.where(F.col("sale_date") > F.col("origin")))
     demand = forecast_columns(past, keys, window).select(*keys, F.col(f"forecast_{method}").alias("forecast"))
     stock = stock_extracts_at(ledger, catalog, chosen)

@@ -144,7 +144,8 @@ def reference_queries() -> dict[str, str]:
         "best_supplier", "usable_packs", "pack_ladder", "units_needed", "fit_packs",
         "order_cost", "dropped_small_orders", "replenishment_plan", "report_column_widths",
         "stock_cover_days", "supplier_price_trend", "supplier_orders",
-        "stockout_periods",
+        "stockout_periods", "site_transfers", "purchase_savings", "abc_classes", "product_margins",
+        "stock_value",
     ) if k in templates()}
     for method in METHODS:
         plan[f"forecast_{method}"] = compose("demand_forecast", {**PLAN_PARAMS, "method": method})
