@@ -111,7 +111,7 @@ def order_cost(fits: DataFrame, suppliers: DataFrame) -> DataFrame:
 def dropped_small_orders(
     units: DataFrame,
     packaging: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | None = None,
     min_units: float = DEFAULT_MIN_UNITS,
     excluded_text: str = DEFAULT_EXCLUDED_TEXT,
     loose_label: str = LOOSE_LABEL,
@@ -119,12 +119,15 @@ def dropped_small_orders(
     """Fitted orders that come to fewer than ``min_units`` units, needs of 0 included.
 
     Like the report, it has a row for every catalog row of the product, so
-    that the two together account for all of them.
+    that the two together account for all of them.  Without a catalog, each
+    order is listed once.
     """
     fitted = with_fitted_packs(units, packaging, excluded_text, loose_label)
     extra = [c for c in units.columns if c not in ("product_id", "expected_demand", "safety", "stock", "need")]
     small = fitted.where(F.col("pack_count") * F.col("pack_size") < min_units)
-    return small.join(catalog.select("product_id"), "product_id", "left").select(
+    if catalog is not None:
+        small = small.join(catalog.select("product_id"), "product_id", "left")
+    return small.select(
         *extra, "product_id", "need", "pack_count", "pack_name", "pack_size"
     )
 
