@@ -42,6 +42,21 @@ def test_purchase_files_are_read_once(spark, scratch):
     assert _rows(spark.read.parquet(rejected), quarantine.columns) == _rows(quarantine)
 
 
+def test_batches_are_bounded_by_their_bytes(spark, scratch, monkeypatch):
+    for k in range(60):
+        _land(f"{scratch}/landing", f"{k}.csv", [f"05/03/2025;{k};1;3"])
+
+    def batches(name):
+        paths = [f"{scratch}/{name}/{p}" for p in ("rows", "rejected", "checkpoint")]
+        feed_ingest.await_all(feed_ingest.ingest_sales_files(spark, f"{scratch}/landing", *paths))
+        assert spark.read.parquet(paths[0]).count() == 60
+        return len([f for f in os.listdir(f"{paths[2]}/rows/commits") if f.isdigit()])
+
+    assert batches("whole") == 1
+    monkeypatch.setattr(feed_ingest, "BYTES_PER_BATCH", 800)
+    assert 1 < batches("small") < 10
+
+
 def test_daily_demand_follows_sales_files(spark, scratch):
     landing, rows, rejected, checkpoint = (f"{scratch}/{p}" for p in ("landing", "rows", "rejected", "checkpoint"))
     arrivals = {
