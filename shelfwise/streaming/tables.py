@@ -5,7 +5,7 @@ purchase arrival row is one invoice line with its header fields (an
 invoice's lines arrive together); a ledger arrival row is one movement.
 
 Daily sales and stock balances are stateful aggregations in update mode:
-each batch emits the new totals of the keys it touched, and
+each batch emits the new totals of the keys it touched, which are stored once, and
 :func:`shelfwise.plans.incremental.upsert_partitions` rewrites just the
 partitions holding them.  Supplier choice depends on the latest purchase of
 the whole input, so the aggregation keeps each (product, supplier)'s latest
@@ -15,6 +15,10 @@ choice from it.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +38,13 @@ from shelfwise.operators.suppliers import (
     latest_prices,
     purchase_unit_costs,
 )
-from shelfwise.plans.incremental import DAILY_SALES_KEYS, DAILY_SALES_SCHEMA, upsert_partitions, with_month
+from shelfwise.plans.incremental import (
+    DAILY_SALES_KEYS,
+    DAILY_SALES_SCHEMA,
+    remove_own_folder,
+    upsert_partitions,
+    with_month,
+)
 from shelfwise.sources.tables import ddl_schema, schema_of
 
 SALES_ARRIVAL_SCHEMA = ddl_schema(
@@ -76,6 +86,32 @@ def _valid_header():
     return F.coalesce(F.col("voided") == 0, F.lit(False))
 
 
+@contextmanager
+def _stored_batch(spark: SparkSession, batch: DataFrame, target: str) -> Iterator[DataFrame]:
+    """The rows of a batch, stored beside ``target`` and read back in the session ``spark``.
+
+    Each use of a batch repeats its stateful aggregation, and its own session
+    plans every query without adaptive execution.
+    """
+    folder = f"{target.rstrip('/')}_batches/{uuid.uuid4().hex}"
+    batch.write.parquet(folder)
+    yield spark.read.schema(batch.schema).parquet(folder)
+    remove_own_folder(spark, folder)
+
+
+def _upsert_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    schema: T.StructType,
+) -> None:
+    """Put the totals of a batch in the place of the stored ones."""
+    with _stored_batch(spark, batch, target) as totals:
+        upsert_partitions(totals, target, keys, partition_by, schema)
+
+
 # -- daily sales --------------------------------------------------------------
 
 
@@ -89,10 +125,10 @@ def daily_sales_totals(sales_arrivals: DataFrame, catalog: DataFrame, site: str
     ).agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("total_amount"))
 
 
-def _upsert_daily(schema: T.StructType, target: str):
+def _upsert_daily(spark: SparkSession, schema: T.StructType, target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         complete = batch.where(F.col("quantity").isNotNull() & F.col("total_amount").isNotNull())
-        upsert_partitions(with_month(complete, "sale_date"), target, DAILY_SALES_KEYS, ["month"], schema)
+        _upsert_batch(spark, with_month(complete, "sale_date"), target, DAILY_SALES_KEYS, ["month"], schema)
 
     return write
 
@@ -115,7 +151,7 @@ def start_daily_sales_stream(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_daily(DAILY_SALES_SCHEMA, target))
+        .foreachBatch(_upsert_daily(spark, DAILY_SALES_SCHEMA, target))
     )
     return _trigger(writer, available_now).start()
 
@@ -140,7 +176,7 @@ def start_feed_daily_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(with_month(batch, "sale_date"), target, DAILY_SALES_KEYS, ["month"], FEED_DAILY_SCHEMA)
+        _upsert_batch(spark, with_month(batch, "sale_date"), target, DAILY_SALES_KEYS, ["month"], FEED_DAILY_SCHEMA)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()
@@ -171,8 +207,8 @@ def start_stock_balance_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(
-            batch, target, ["site_id", "warehouse_id", "product_id"], ["site_id", "warehouse_id"], BALANCE_SCHEMA
+        _upsert_batch(
+            spark, batch, target, ["site_id", "warehouse_id", "product_id"], ["site_id", "warehouse_id"], BALANCE_SCHEMA
         )
 
     writer = balances.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -233,8 +269,9 @@ def start_best_supplier_stream(
     latest = latest_prices(purchase_unit_costs(rows))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        choice = choose_suppliers(batch, recent_days).select(*[f.name for f in SUPPLIER_CHOICE_SCHEMA.fields])
-        choice.write.mode("overwrite").parquet(target)
+        with _stored_batch(spark, batch, target) as prices:
+            choice = choose_suppliers(prices, recent_days).select(*[f.name for f in SUPPLIER_CHOICE_SCHEMA.fields])
+            choice.write.mode("overwrite").parquet(target)
 
     writer = latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()

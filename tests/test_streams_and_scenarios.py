@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators import forecast
+from shelfwise.operators.extracts import DEFAULT_SITE
 from shelfwise.plans import runs
+from shelfwise.plans.incremental import read_daily_sales
 from shelfwise.sources import feeds
-from shelfwise.sources.tables import SourceTables
+from shelfwise.sources.tables import SourceTables, schema_of
 from shelfwise.streaming import feed_ingest, tables as streams
 
 AS_OF = dt.date(2025, 10, 1)
@@ -73,6 +77,19 @@ def test_daily_demand_follows_sales_files(spark, scratch):
     assert _rows(daily, expected.columns) == _rows(expected)
 
 
+def test_daily_sales_totals_are_computed_once_a_batch(spark, scratch):
+    catalog = spark.createDataFrame([("7", "A", "R-7", "Rice", 1.0, 0)], schema_of("product_catalog")).withColumn("site_id", F.lit(DEFAULT_SITE))
+    days = [dt.datetime(2025, 3, day, 9) for day in (1, 2, 2, 3)]
+    sold = [(f"i{k}", day, day, 0, k, "7", 1.0, 2.0) for k, day in enumerate(days)]
+    spark.createDataFrame(sold, streams.SALES_ARRIVAL_SCHEMA).write.parquet(f"{scratch}/landing")
+    query = streams.start_daily_sales_stream(spark, f"{scratch}/landing", catalog, f"{scratch}/daily", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    # Every run of the aggregation adds its rows to this count.
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 3
+    daily = read_daily_sales(spark, f"{scratch}/daily").orderBy("sale_date").collect()
+    assert [(r.sale_date.day, r.quantity, r.total_amount) for r in daily] == [(1, 1.0, 2.0), (2, 2.0, 4.0), (3, 1.0, 2.0)]
+
+
 def test_scenarios_equal_single_plans(spark, data_dir, scratch):
     tables = SourceTables(spark, os.path.join(data_dir, "odd"))
     inputs = runs.planning_inputs(tables).materialized()
