@@ -61,6 +61,19 @@ def test_batches_are_bounded_by_their_bytes(spark, scratch, monkeypatch):
     assert 1 < batches("small") < 10
 
 
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
+    for k in range(100):
+        _land(f"{scratch}/landing", f"{k}.csv", [f"05/03/2025;{k};1;3"])
+    paths = [f"{scratch}/{p}" for p in ("landing", "rows", "rejected", "checkpoint")]
+    queries = feed_ingest.ingest_sales_files(spark, *paths)
+    feed_ingest.await_all(queries)
+    assert spark.read.parquet(paths[1]).count() == 100
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for query in queries for job in status.getJobIdsForGroup(query.runId)]
+    tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < 100
+
+
 def test_daily_demand_follows_sales_files(spark, scratch):
     landing, rows, rejected, checkpoint = (f"{scratch}/{p}" for p in ("landing", "rows", "rejected", "checkpoint"))
     arrivals = {
