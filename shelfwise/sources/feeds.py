@@ -37,6 +37,9 @@ PURCHASE_COLUMNS = [
 ]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
+# The scheme and host that a path may begin with, as in hdfs://host:8020/folder.
+_FILE_SYSTEM = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?"
+
 
 def split_fields(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Split ``line`` on ';' into one text column per expected field.
@@ -179,14 +182,16 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     before a newline is dropped.  ``file_name`` is the path relative to
     ``root``.  Works on batch and streaming DataFrames.
     """
-    root = root.rstrip("/")
+    # Spark may write the scheme otherwise than the caller (file:/a for file:///a), so only paths are compared.
+    root = re.sub(_FILE_SYSTEM, "", root).rstrip("/")
+    above_root = _FILE_SYSTEM if root.startswith("/") else "^.*?/"
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     exploded = files.where(F.col("value") != "").select(
         "path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
     )
     # Spark reports paths percent-encoded; a plus sign stands for itself there.
     path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    relative = F.regexp_replace(path, "^.*?" + re.escape(root) + "/", "")
+    relative = F.regexp_replace(path, above_root + re.escape(root) + "/", "")
     return exploded.select(
         relative.alias("file_name"),
         (F.col("pos") + 1).cast("bigint").alias("line_no"),

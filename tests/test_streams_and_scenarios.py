@@ -61,6 +61,13 @@ def test_batches_are_bounded_by_their_bytes(spark, scratch, monkeypatch):
     assert 1 < batches("small") < 10
 
 
+def test_files_keep_their_names_under_a_landing_url(spark, scratch):
+    _land(f"{scratch}/landing/north", "a.csv", ["05/03/2025;12;1;3"])
+    paths = [f"file://{scratch}/{p}" for p in ("landing", "rows", "rejected", "checkpoint")]
+    feed_ingest.await_all(feed_ingest.ingest_sales_files(spark, *paths))
+    assert [r.file_name for r in spark.read.parquet(paths[1]).collect()] == ["north/a.csv"]
+
+
 def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
     for k in range(100):
         _land(f"{scratch}/landing", f"{k}.csv", [f"05/03/2025;{k};1;3"])
